@@ -1,0 +1,30 @@
+"""Where jobs keep the layers and tables they write.
+
+Jobs write under the shared folder the cluster names in
+``spark.checkpoint.dir``; every executor can reach it, so written layers and
+streaming checkpoints survive the loss of an executor. Each run takes a
+fresh sub-folder so that runs never overwrite one another.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, as configured for the session."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
+        )
+    return folder.rstrip("/")
+
+
+def new_run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared folder."""
+    return f"{shared_folder(spark)}/fleetlake/{job}-{uuid.uuid4().hex[:12]}"
