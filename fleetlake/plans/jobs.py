@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.operators import clean as cleaning
 from fleetlake.operators import conform as conforming
 from fleetlake.operators import joins
-from fleetlake.operators import reports
-from fleetlake.plans import etl
+from fleetlake.operators import dashboards, pricing, profile, reports
+from fleetlake.plans import etl, loads, pricing_export, views
 from fleetlake.plans.workspace import new_run_folder
-from fleetlake.sources import feeds
+from fleetlake.sources import catalog, feeds
 from fleetlake.sources.catalog import check_environment
 from fleetlake.sources.tables import TripTables
 
@@ -215,3 +215,180 @@ def outliers_by_location(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def fraud_by_date(spark: SparkSession, data_folder: str) -> DataFrame:
     return reports.fraud_by_date(outliers_from_raw(spark, data_folder))
+
+
+# --- data-quality profiles (conformed trips, before cleaning) ------------------
+
+
+def count_zero_distance(spark: SparkSession, data_folder: str) -> DataFrame:
+    return profile.count_zero_distance(conformed_from_raw(spark, data_folder))
+
+
+def count_long_trips(spark: SparkSession, data_folder: str) -> DataFrame:
+    return profile.count_long_trips(conformed_from_raw(spark, data_folder))
+
+
+def count_high_fares(spark: SparkSession, data_folder: str) -> DataFrame:
+    return profile.count_high_fares(conformed_from_raw(spark, data_folder))
+
+
+def passenger_histogram(spark: SparkSession, data_folder: str) -> DataFrame:
+    return profile.passenger_histogram(conformed_from_raw(spark, data_folder))
+
+
+def trips_by_year(spark: SparkSession, data_folder: str) -> DataFrame:
+    return profile.trips_by_year(conformed_from_raw(spark, data_folder))
+
+
+def discrete_profile(spark: SparkSession, data_folder: str) -> DataFrame:
+    return profile.discrete_profile(conformed_from_raw(spark, data_folder))
+
+
+def continuous_profile(spark: SparkSession, data_folder: str) -> DataFrame:
+    return profile.continuous_profile(conformed_from_raw(spark, data_folder))
+
+
+def distance_percentiles(spark: SparkSession, data_folder: str) -> DataFrame:
+    return profile.distance_percentiles(conformed_from_raw(spark, data_folder))
+
+
+def fare_percentiles(spark: SparkSession, data_folder: str) -> DataFrame:
+    return profile.fare_percentiles(conformed_from_raw(spark, data_folder))
+
+
+def trip_percentiles_approx(spark: SparkSession, data_folder: str) -> DataFrame:
+    return profile.approx_percentiles(conformed_from_raw(spark, data_folder))
+
+
+def conformed_quality_summary(spark: SparkSession, data_folder: str) -> DataFrame:
+    t = TripTables(spark, data_folder)
+    return profile.conformed_quality_summary(
+        t.yellow(), t.green(), conformed_from_raw(spark, data_folder), t.zones()
+    )
+
+
+# --- collision pricing and collision dashboards ----------------------------------
+
+
+def _prices(spark: SparkSession, data_folder: str) -> DataFrame:
+    return pricing.collision_pricing(TripTables(spark, data_folder).crashes())
+
+
+def count_collisions(spark: SparkSession, data_folder: str) -> DataFrame:
+    return pricing.count_collisions(TripTables(spark, data_folder).crashes())
+
+
+def collision_pricing_export(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Derive the price table, export it as CSV, load it and publish its view."""
+    root = new_run_folder(spark, "pricing")
+    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    crashes = TripTables(spark, data_folder).crashes()
+    return pricing_export.export_collision_pricing(spark, crashes, f"{root}/export", namespace, f"{root}/warehouse")
+
+
+def pricing_view(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The pricing view over the loaded price table (count stored as int)."""
+    root = new_run_folder(spark, "pricing-view")
+    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    crashes = TripTables(spark, data_folder).crashes()
+    pricing_export.export_collision_pricing(spark, crashes, f"{root}/export", namespace, f"{root}/warehouse")
+    return spark.table(pricing_export.PRICING_VIEW)
+
+
+def pricing_checksum(spark: SparkSession, data_folder: str) -> DataFrame:
+    return pricing.pricing_checksum(_prices(spark, data_folder))
+
+
+# Borough selected by the registered single-borough price query.
+PRICING_BOROUGH = "BRONX"
+
+
+def borough_pricing(spark: SparkSession, data_folder: str, borough: str = PRICING_BOROUGH) -> DataFrame:
+    return pricing.pricing_for_borough(_prices(spark, data_folder), borough)
+
+
+def rank_price_increases(spark: SparkSession, data_folder: str) -> DataFrame:
+    return pricing.rank_price_increases(_prices(spark, data_folder))
+
+
+def collisions_by_borough(spark: SparkSession, data_folder: str) -> DataFrame:
+    return pricing.collisions_by_borough(TripTables(spark, data_folder).crashes())
+
+
+def collisions_by_zip(spark: SparkSession, data_folder: str, borough=None, weekday=None) -> DataFrame:
+    return pricing.collisions_by_zip(TripTables(spark, data_folder).crashes(), borough, weekday)
+
+
+def collisions_by_hour(spark: SparkSession, data_folder: str, borough=None, weekday=None) -> DataFrame:
+    return pricing.collisions_by_hour(TripTables(spark, data_folder).crashes(), borough, weekday)
+
+
+# --- trip dashboards -----------------------------------------------------------------
+
+
+def avg_rides_by_weekday_period(spark: SparkSession, data_folder: str) -> DataFrame:
+    return dashboards.avg_rides_by_weekday_period(fact_from_raw(spark, data_folder))
+
+
+def rides_vs_collisions(spark: SparkSession, data_folder: str) -> DataFrame:
+    t = TripTables(spark, data_folder)
+    return dashboards.rides_vs_collisions(fact_from_raw(spark, data_folder), t.zones(), t.crashes())
+
+
+def shortest_routes(spark: SparkSession, data_folder: str) -> DataFrame:
+    t = TripTables(spark, data_folder)
+    return dashboards.shortest_routes(fact_from_raw(spark, data_folder), t.zones())
+
+
+def route_peak_hour(spark: SparkSession, data_folder: str) -> DataFrame:
+    return dashboards.route_peak_hour(fact_from_raw(spark, data_folder))
+
+
+def subway_zone_overlay(spark: SparkSession, data_folder: str) -> DataFrame:
+    t = TripTables(spark, data_folder)
+    return dashboards.subway_zone_overlay(fact_from_raw(spark, data_folder), t.zones(), t.subway())
+
+
+def airport_zone_premium(spark: SparkSession, data_folder: str) -> DataFrame:
+    t = TripTables(spark, data_folder)
+    return dashboards.airport_zone_premium(fact_from_raw(spark, data_folder), t.zones())
+
+
+# --- loads, lookups and views ---------------------------------------------------------
+
+
+def load_crash_data(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Load collision reports into the typed crash table (name-matched)."""
+    root = new_run_folder(spark, "load-crashes")
+    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    source = TripTables(spark, data_folder).crashes()
+    return loads.load_crash_data(spark, source, namespace, f"{root}/warehouse", f"{root}/rejected")
+
+
+def load_subway_entrances(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Load subway entrances into the typed 20-column table (by position)."""
+    root = new_run_folder(spark, "load-subway")
+    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    source = TripTables(spark, data_folder).subway()
+    return loads.load_subway_entrances(spark, source, namespace, f"{root}/warehouse", f"{root}/rejected")
+
+
+def seed_dimensions(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Create and fill the six lookup tables; return the stored zone lookup."""
+    t = TripTables(spark, data_folder)
+    root = new_run_folder(spark, "seed")
+    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    return catalog.seed_dimensions(spark, namespace, f"{root}/warehouse", t.zones(), t.code_lookups())
+
+
+def publish_report_views(spark: SparkSession, data_folder: str, env: str = "dev") -> DataFrame:
+    """Publish the seven reporting views for ``env``; return each view's row count."""
+    check_environment(env)
+    t = TripTables(spark, data_folder)
+    root = new_run_folder(spark, "views")
+    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    pricing_export.export_collision_pricing(spark, t.crashes(), f"{root}/export", namespace, f"{root}/warehouse")
+    price_table = spark.table(f"{namespace}.{catalog.PRICE_TABLE}")
+    return views.publish_report_views(
+        spark, env, fact_from_raw(spark, data_folder), outliers_from_raw(spark, data_folder), t.zones(), price_table
+    )

@@ -13,10 +13,17 @@ from fleetlake.operators.conform import CONFORMED_TRIPS_SQL
 
 
 def with_trip_relations(body: str) -> str:
-    """``body`` with the three trip relations defined in front of it."""
-    return (
+    """``body`` with the three trip relations defined in front of it.
+
+    A body that starts with its own ``WITH`` keeps its relations after the
+    trip relations.
+    """
+    head = (
         f"WITH conformed_trips AS ({CONFORMED_TRIPS_SQL}),\n"
         f"clean_trips AS ({CLEAN_TRIPS_SQL}),\n"
-        f"outlier_trips AS ({OUTLIER_TRIPS_SQL})\n"
-        f"{body}"
+        f"outlier_trips AS ({OUTLIER_TRIPS_SQL})"
     )
+    text = body.strip()
+    if text[:5].upper() == "WITH ":
+        return f"{head},\n{text[5:]}"
+    return f"{head}\n{text}"

@@ -22,19 +22,26 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
 def _key(row):
-    return tuple((v is None, "" if v is None else str(type(v).__name__), v if v is not None else 0) for v in row)
+    def one(v):
+        if v is None:
+            return (1, "", 0)
+        if isinstance(v, float):
+            return (0, "num", round(v, 4))
+        if isinstance(v, (int, bool)):
+            return (0, "num", v)
+        return (0, type(v).__name__, v)
+
+    return tuple(one(v) for v in row)
 
 
 def normalized(rows, ordered: bool = False):
@@ -59,6 +66,6 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False, rel_tol: float =
     for g, w in zip(got, want):
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-6), (g, w)
+                assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-9), (g, w)
             else:
                 assert a == b, (g, w)
