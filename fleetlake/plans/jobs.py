@@ -22,6 +22,8 @@ from fleetlake.plans.workspace import new_run_folder
 from fleetlake.sources import catalog, feeds
 from fleetlake.sources.catalog import check_environment
 from fleetlake.sources.tables import TripTables
+from fleetlake.streaming import collisions as collision_streams
+from fleetlake.streaming import trips as trip_streams
 
 
 def conformed_from_raw(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -392,3 +394,33 @@ def publish_report_views(spark: SparkSession, data_folder: str, env: str = "dev"
     return views.publish_report_views(
         spark, env, fact_from_raw(spark, data_folder), outliers_from_raw(spark, data_folder), t.zones(), price_table
     )
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def stream_conform_trips(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Stream both raw feeds into the conformed layer and read it back."""
+    t = TripTables(spark, data_folder)
+    root = new_run_folder(spark, "stream-conform")
+    return trip_streams.stream_conform_trips(
+        spark, t.stream_path("yellow_tripdata"), t.stream_path("green_tripdata"), f"{root}/conformed", f"{root}/checkpoint"
+    )
+
+
+def stream_outlier_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Stream both raw feeds into the outlier alerts and read them back."""
+    t = TripTables(spark, data_folder)
+    root = new_run_folder(spark, "stream-outliers")
+    return trip_streams.stream_outlier_alerts(
+        spark, t.stream_path("yellow_tripdata"), t.stream_path("green_tripdata"), f"{root}/outliers", f"{root}/checkpoint"
+    )
+
+
+def stream_collision_counts(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Stream collision reports into the running price table and read it back."""
+    t = TripTables(spark, data_folder)
+    root = new_run_folder(spark, "stream-collisions")
+    return collision_streams.stream_collision_counts(
+        spark, t.stream_path("crash_data"), f"{root}/prices", f"{root}/checkpoint"
+    )

@@ -29,6 +29,15 @@ class TripTables:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """The table's path written as a glob that matches only itself.
+
+        A file stream source needs a folder or a glob; the glob form lets a
+        table stored as one file be streamed as well as a folder of files.
+        """
+        path = self.path(name)
+        return f"{path[:-1]}[{path[-1]}]"
+
     def table(self, name: str) -> DataFrame:
         return scan_parquet(self.spark, self.path(name))
 
