@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_small
+from fleetlake.plans.workspace import materialize
 
 # Probabilities of the published percentile profiles, with their column suffixes.
 PROFILE_PROBABILITIES: list[tuple[float, str]] = [
@@ -141,30 +142,20 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return df.where(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def exact_percentiles(
-    df: DataFrame, column: str, probabilities: Sequence[float], ranges: int = PERCENTILE_RANGES
-) -> DataFrame:
-    """Exact interpolated percentiles of ``column``: rows ``(probability, value)``.
-
-    With the n non-NULL values sorted as x0..x(n-1), repeats kept, and
-    h = p * (n - 1), the value is x(floor h) + (h - floor h) * (x(ceil h) -
-    x(floor h)). No rows are returned when n = 0.
+def _percentiles_from_counts(counts: DataFrame, stats: Column, probabilities: Sequence[float]) -> DataFrame:
+    """Exact percentiles from distinct values ``v`` with multiplicities ``cnt``.
 
-    The values are never gathered in one place. Distinct values are counted
-    in parallel; approximate quantiles of the distinct values cut them into
-    ``ranges`` value ranges of similar size; each range's prefix sums are
-    computed in its own task, offset by the totals of the ranges before it.
-    Each distinct value then checks which wanted ranks fall inside its run.
+    ``stats`` is a one-row scalar subquery with fields ``n`` (number of
+    values) and ``cuts`` (sorted cut points splitting the distinct values
+    into ranges of similar size).
     """
-    counts = value_counts(df, column)
-    n = counts.agg(F.sum("cnt")).scalar()
-    cut_probs = [i / ranges for i in range(1, ranges)]
-    cuts = counts.agg(F.percentile_approx("v", cut_probs, 10_000)).scalar()
+    n = stats["n"]
     # Position of v among the sorted cuts = number of cuts below v.
     ranged = counts.withColumn(
-        "range_id", F.array_position(F.sort_array(F.concat(cuts, F.array(F.col("v")))), F.col("v")) - 1
+        "range_id", F.array_position(F.sort_array(F.concat(stats["cuts"], F.array(F.col("v")))), F.col("v")) - 1
     )
     totals = ranged.groupBy("range_id").agg(F.sum("cnt").alias("range_cnt"))
+    # One row per range: the bounded number of ranges fits one task.
     offsets = totals.select(
         "range_id",
         F.coalesce(
@@ -194,15 +185,50 @@ def exact_percentiles(
     )
 
 
-def percentile_profile(trips: DataFrame, column: str) -> DataFrame:
+def _count_stats(counts: DataFrame, ranges: int) -> Column:
+    """One scalar subquery over the value counts: n, cut points and the value sum."""
+    cut_probs = [i / ranges for i in range(1, ranges)]
+    return counts.agg(
+        F.struct(
+            F.sum("cnt").alias("n"),
+            F.percentile_approx("v", cut_probs, 10_000).alias("cuts"),
+            F.sum(F.col("v") * F.col("cnt")).alias("total"),
+        )
+    ).scalar()
+
+
+def exact_percentiles(
+    df: DataFrame, column: str, probabilities: Sequence[float], ranges: int = PERCENTILE_RANGES
+) -> DataFrame:
+    """Exact interpolated percentiles of ``column``: rows ``(probability, value)``.
+
+    With the n non-NULL values sorted as x0..x(n-1), repeats kept, and
+    h = p * (n - 1), the value is x(floor h) + (h - floor h) * (x(ceil h) -
+    x(floor h)). No rows are returned when n = 0.
+
+    The values are never gathered in one place. Distinct values are counted
+    in parallel and written once to the shared folder (this runs a job); approximate quantiles of the distinct values cut them into
+    ``ranges`` value ranges of similar size; each range's prefix sums are
+    computed in its own task, offset by the totals of the ranges before it.
+    Each distinct value then checks which wanted ranks fall inside its run.
+    """
+    counts = materialize(value_counts(df, column), "value-counts")
+    return _percentiles_from_counts(counts, _count_stats(counts, ranges), probabilities)
+
+
+def percentile_profile(trips: DataFrame, column: str, ranges: int = PERCENTILE_RANGES) -> DataFrame:
     """One row: the mean, median and exact percentiles of ``column``.
 
     Columns: ``avg_<c>``, ``median_<c>`` and ``p25_<c>`` to ``p99_999_<c>``;
-    all NULL when the column has no values.
+    all NULL when the column has no values. The mean is taken from the same
+    value counts as the percentiles, so the trips are read once, by the job
+    that writes the value counts.
     """
     probs = [p for p, _ in PROFILE_PROBABILITIES]
-    pct = exact_percentiles(trips, column, probs)
-    mean = trips.agg(F.avg(column)).scalar()
+    counts = materialize(value_counts(trips, column), "value-counts")
+    stats = _count_stats(counts, ranges)
+    pct = _percentiles_from_counts(counts, stats, probs)
+    mean = stats["total"] / stats["n"]
 
     def at(p: float):
         return F.max(F.when(F.col("probability") == F.lit(float(p)), F.col("value")))

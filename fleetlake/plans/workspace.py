@@ -28,3 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/fleetlake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    Used where a small intermediate result feeds several later steps: the
+    work behind it runs once, and the lineage is cut at a copy that every
+    executor can read, so a lost executor does not force a recomputation.
+    Runs a Spark job immediately.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
