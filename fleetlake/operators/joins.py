@@ -70,3 +70,18 @@ def decode_trip_codes(
             cond = F.col(code_col) == F.col(k)
         out = out.join(broadcast_if_small(d), cond, "left").drop(k)
     return out
+
+
+# --- DuckDB statement of the same result -------------------------------------
+
+# Clean trips with their five labels, over ``clean_trips`` and the lookup tables.
+DECODE_TRIP_CODES_SQL = """
+SELECT t.*, v.vendor, r.ratecode, p.payment_type AS payment_type_label, tt.trip_type AS trip_type_label,
+       f.s AS store_and_fwd_label
+FROM clean_trips t
+LEFT JOIN dim_vendor_id v ON CAST(t.vendorid AS DOUBLE) = CAST(v.id AS DOUBLE)
+LEFT JOIN dim_ratecode r ON t.ratecodeid = CAST(r.id AS DOUBLE)
+LEFT JOIN dim_payment_type p ON t.payment_type = CAST(p.id AS DOUBLE)
+LEFT JOIN dim_trip_type tt ON t.trip_type = CAST(tt.id AS DOUBLE)
+LEFT JOIN dim_store_fwd_flag f ON t.store_and_fwd_flag = f.y_n
+"""
