@@ -17,8 +17,10 @@ from fleetlake.sources.catalog import (
     append_rows,
     bind_by_name,
     bind_by_position,
+    bind_csv_by_position,
     create_namespace,
     create_table,
+    read_csv_fields,
 )
 from fleetlake.sources.sinks import write_flat
 
@@ -59,6 +61,22 @@ def load_subway_entrances(
     return spark.table(table)
 
 
+def load_subway_entrances_csv(
+    spark: SparkSession, csv_path: str, namespace: str, warehouse: str, rejects_path: str
+) -> DataFrame:
+    """Append a subway entrance CSV (header line, 20 fields) to the entrance table.
+
+    Lines with the wrong number of fields or a value that does not convert
+    are written to ``rejects_path``. Returns the entrance table after the load.
+    """
+    table = _table(spark, namespace, warehouse, SUBWAY_TABLE, SUBWAY_SCHEMA)
+    fields = read_csv_fields(spark, csv_path, len(SUBWAY_SCHEMA.fields))
+    loaded, rejected = bind_csv_by_position(fields, SUBWAY_SCHEMA)
+    write_flat(rejected, rejects_path)
+    append_rows(loaded, table)
+    return spark.table(table)
+
+
 # --- DuckDB statements of the loaded tables ----------------------------------
 
 LOAD_CRASH_DATA_SQL = """

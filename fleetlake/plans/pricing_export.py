@@ -13,7 +13,13 @@ from pyspark.sql import types as T
 
 from fleetlake.operators.pricing import collision_pricing, pricing_view
 from fleetlake.schemas import PRICE_CSV_HEADER, PRICE_TABLE_SCHEMA
-from fleetlake.sources.catalog import PRICE_TABLE, bind_by_position, create_namespace, create_table
+from fleetlake.sources.catalog import (
+    PRICE_TABLE,
+    bind_csv_by_position,
+    create_namespace,
+    create_table,
+    read_csv_fields,
+)
 from fleetlake.sources.sinks import write_csv
 
 PRICING_VIEW = "borough_hr_pricing_view"
@@ -36,8 +42,8 @@ def read_price_csv(spark: SparkSession, path: str, schema: T.StructType = PRICE_
 
 def load_price_table(spark: SparkSession, csv_path: str, table: str) -> DataFrame:
     """Replace ``table`` with the CSV's rows bound by position; return the rejected rows."""
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in PRICE_TABLE_SCHEMA.fields])
-    loaded, rejected = bind_by_position(read_price_csv(spark, csv_path, text), PRICE_TABLE_SCHEMA)
+    fields = read_csv_fields(spark, csv_path, len(PRICE_TABLE_SCHEMA.fields))
+    loaded, rejected = bind_csv_by_position(fields, PRICE_TABLE_SCHEMA)
     loaded.write.insertInto(table, overwrite=True)
     return rejected
 

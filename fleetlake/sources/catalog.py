@@ -96,12 +96,14 @@ def _normal_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
 
-def _convert(source: DataFrame, pairs: list[tuple[Column | None, T.StructField]]) -> tuple[DataFrame, DataFrame]:
+def _convert(
+    source: DataFrame, pairs: list[tuple[Column | None, T.StructField]], extra_failure: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Convert bound source columns to target fields; split off rows that fail.
 
     ``pairs`` gives, for each target field, the source column bound to it or
     None. A row is rejected when a bound value is present but its conversion
-    is NULL.
+    is NULL, or when ``extra_failure`` holds.
     """
     converted, failures = [], []
     for src, field in pairs:
@@ -111,7 +113,7 @@ def _convert(source: DataFrame, pairs: list[tuple[Column | None, T.StructField]]
         value = src.try_cast(field.dataType)
         converted.append(value.alias(field.name))
         failures.append(src.isNotNull() & value.isNull())
-    bad = F.lit(False)
+    bad = extra_failure if extra_failure is not None else F.lit(False)
     for f in failures:
         bad = bad | f
     flagged = source.select(*converted, bad.alias("__rejected"))
@@ -149,6 +151,45 @@ def bind_by_position(source: DataFrame, schema: T.StructType) -> tuple[DataFrame
     return _convert(source, pairs)
 
 
+CORRUPT_RECORD = "_corrupt_record"
+
+
+def read_csv_fields(spark: SparkSession, path: str, width: int, header: bool = True) -> DataFrame:
+    """Read a CSV as ``width`` text fields plus the malformed-record column.
+
+    Fields may be double-quoted, with quotes doubled inside. Every field is
+    read as text so that type checks happen in one place (``bind_csv_by_position``).
+    A line with fewer or more fields than ``width`` gets its text in
+    ``_corrupt_record``; as every field is selected downstream, the parser
+    checks whole lines rather than only the columns a later query uses.
+    Line breaks inside quoted fields are not supported.
+    """
+    fields = [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
+    schema = T.StructType(fields + [T.StructField(CORRUPT_RECORD, T.StringType())])
+    return (
+        spark.read.schema(schema)
+        .option("header", header)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+        .csv(path)
+    )
+
+
+def bind_csv_by_position(fields: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """``(loaded, rejected)`` from ``read_csv_fields`` output bound to ``schema`` by position.
+
+    A row is rejected when its field count is wrong or a present value does
+    not convert to its column's type.
+    """
+    text = fields.drop(CORRUPT_RECORD)
+    if len(text.columns) != len(schema.fields):
+        raise ValueError(f"positional load needs {len(schema.fields)} fields, CSV has {len(text.columns)}")
+    pairs = [(F.col(name), field) for name, field in zip(text.columns, schema.fields)]
+    return _convert(fields, pairs, extra_failure=F.col(CORRUPT_RECORD).isNotNull())
+
+
 def full_refresh(df: DataFrame, table: str) -> None:
     """Empty ``table`` and load ``df`` into it, columns matched by name (case ignored)."""
     spark = df.sparkSession

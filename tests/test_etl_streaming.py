@@ -168,3 +168,41 @@ def test_stream_collision_counts_restart(spark, sf_small, scratch):
         stream = spark.readStream.schema(crashes.schema).parquet(landing)
         collision_streams.start_collision_stream(stream, out, ckpt).awaitTermination()
     assert _rows(spark.read.parquet(out)) == _rows(collision_pricing(crashes))
+
+
+def test_csv_rejects_bad_number_extra_and_missing_fields(spark, scratch):
+    from fleetlake.schemas import PRICE_TABLE_SCHEMA
+    from fleetlake.sources.catalog import bind_csv_by_position, read_csv_fields
+
+    path = f"{scratch}/prices.csv"
+    with open(path, "w") as f:
+        f.write("BOROUGH,HOUR,Avg Collision Count,Percent Increase\n")
+        f.write("BRONX,7,313,0.66\n")
+        f.write('"STATEN, ISLAND",8,2,0.01\n')
+        f.write("QUEENS,seven,3,0.01\n")
+        f.write("QUEENS,9,3,0.01,extra\n")
+        f.write("QUEENS,10,3\n")
+    loaded, rejected = bind_csv_by_position(read_csv_fields(spark, path, 4), PRICE_TABLE_SCHEMA)
+    assert sorted(tuple(r) for r in loaded.collect()) == [("BRONX", 7, 313, 0.66), ("STATEN, ISLAND", 8, 2, 0.01)]
+    assert rejected.count() == 3
+    assert loaded.select("borough").count() == 2
+    assert rejected.select("hour").count() == 3
+
+
+def test_subway_csv_load_keeps_quotes_and_commas(spark, scratch):
+    from fleetlake.plans.loads import load_subway_entrances_csv
+
+    path = f"{scratch}/subway.csv"
+    good = ['IRT', 'Lenox', 'Manhattan', '"110th St, ""Central Park North"""', "40.799075", "-73.951822"]
+    good += ['"2,3"', "Stair", "YES", "", "YES", "FULL", "", "Lenox Ave", "110th St", "NW", "40.7991", "-73.9519",
+             "POINT (-73.9519 40.7991)", "POINT (-73.951822 40.799075)"]
+    short = good[:19]
+    with open(path, "w") as f:
+        f.write(",".join(f"h{i}" for i in range(20)) + "\n")
+        f.write(",".join(good) + "\n")
+        f.write(",".join(short) + "\n")
+    table = load_subway_entrances_csv(spark, path, "subway_ns", f"{scratch}/wh", f"{scratch}/rej")
+    rows = table.collect()
+    assert len(rows) == 1
+    assert rows[0]["station_name"] == '110th St, "Central Park North"'
+    assert spark.read.parquet(f"{scratch}/rej").count() == 1
