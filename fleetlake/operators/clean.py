@@ -53,8 +53,11 @@ def impute_distance(trips: DataFrame) -> DataFrame:
     The mean is taken over ``trips`` itself (NULL when no distance is
     non-zero). ``average_speed`` is deliberately not recomputed.
     """
-    mean = trips.where(F.col("trip_distance") != 0).agg(F.avg("trip_distance")).scalar()
     d = F.col("trip_distance")
+    # A conditional mean rather than a filter: the subquery then reads exactly
+    # the rows the main plan reads, so adaptive execution can reuse one
+    # shuffle of the trips for both instead of running it twice.
+    mean = trips.agg(F.avg(F.when(d != 0, d))).scalar()
     return trips.withColumn("trip_distance", F.when(d == 0, mean).otherwise(d))
 
 

@@ -62,8 +62,10 @@ CONTINUOUS_COLUMNS = [
     "average_speed",
 ]
 
-# Value ranges used to parallelise the prefix sums of exact percentiles.
+# Least number of value ranges used to parallelise the prefix sums of exact
+# percentiles, and the most distinct values one range should hold.
 PERCENTILE_RANGES = 64
+VALUES_PER_RANGE = 1_000_000
 # Relative rank error of the approximate percentiles (1 / accuracy).
 APPROX_ACCURACY = 100_000
 
@@ -185,13 +187,22 @@ def _percentiles_from_counts(counts: DataFrame, stats: Column, probabilities: Se
     )
 
 
+def _range_count(counts: DataFrame, least: int) -> int:
+    """Enough ranges that none holds more than ``VALUES_PER_RANGE`` distinct values.
+
+    Counts the rows of the already written value counts (a metadata-cheap job).
+    """
+    distinct = counts.count()
+    return max(least, -(-distinct // VALUES_PER_RANGE))
+
+
 def _count_stats(counts: DataFrame, ranges: int) -> Column:
     """One scalar subquery over the value counts: n, cut points and the value sum."""
     cut_probs = [i / ranges for i in range(1, ranges)]
     return counts.agg(
         F.struct(
             F.sum("cnt").alias("n"),
-            F.percentile_approx("v", cut_probs, 10_000).alias("cuts"),
+            F.percentile_approx("v", cut_probs, max(10_000, 100 * ranges)).alias("cuts"),
             F.sum(F.col("v") * F.col("cnt")).alias("total"),
         )
     ).scalar()
@@ -213,6 +224,7 @@ def exact_percentiles(
     Each distinct value then checks which wanted ranks fall inside its run.
     """
     counts = materialize(value_counts(df, column), "value-counts")
+    ranges = _range_count(counts, ranges)
     return _percentiles_from_counts(counts, _count_stats(counts, ranges), probabilities)
 
 
@@ -226,7 +238,7 @@ def percentile_profile(trips: DataFrame, column: str, ranges: int = PERCENTILE_R
     """
     probs = [p for p, _ in PROFILE_PROBABILITIES]
     counts = materialize(value_counts(trips, column), "value-counts")
-    stats = _count_stats(counts, ranges)
+    stats = _count_stats(counts, _range_count(counts, ranges))
     pct = _percentiles_from_counts(counts, stats, probs)
     mean = stats["total"] / stats["n"]
 
