@@ -25,8 +25,86 @@ def dedup_trips(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates()
 
 
+def rename_timestamps(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Drop the feed's prefix (``tpep_``/``lpep_``) from the two timestamp columns.
+
+    Both become wall-clock ``timestamp_ntz`` values.
+    """
+    actual = resolve_columns(raw, spec)
+    renamed = {}
+    for name in ("pickup_datetime", "dropoff_datetime"):
+        source = actual[spec.time_prefix + name]
+        renamed[name] = F.col(f"`{source}`").cast("timestamp_ntz")
+    return raw.withColumns(renamed).drop(*[actual[spec.time_prefix + n] for n in renamed])
+
+
+def tag_feed(df: DataFrame, name: str) -> DataFrame:
+    """Add ``taxi_type``, the feed's name."""
+    return df.withColumn("taxi_type", F.lit(name))
+
+
+def derive_trip_columns(df: DataFrame, legacy_weekend: bool = False) -> DataFrame:
+    """Add duration, speed and the calendar and clock fields of the pickup time."""
+    pickup = F.col("pickup_datetime")
+    duration = tf.trip_duration(pickup, F.col("dropoff_datetime"))
+    return df.withColumns(
+        {
+            "trip_duration": duration,
+            "average_speed": tf.average_speed(F.col("trip_distance").cast("double"), duration),
+            "month": F.month(pickup),
+            "time": tf.clock_time(pickup),
+            "hour": tf.clock_hour(pickup),
+            "timeofday": tf.time_of_day(pickup),
+            "day_of_month": F.dayofmonth(pickup),
+            "year": F.year(pickup),
+            "day_of_week": tf.day_of_week(pickup),
+            "is_weekend": tf.is_weekend(pickup, legacy=legacy_weekend),
+        }
+    )
+
+
+def fill_feed_columns(df: DataFrame, defaults: dict[str, float]) -> DataFrame:
+    """Give the feed the conformed columns it lacks, as constants."""
+    return df.withColumns({name: F.lit(value).cast("double") for name, value in defaults.items()})
+
+
+def align_columns(df: DataFrame) -> DataFrame:
+    """Select the 32 conformed columns in stored order, named in lower case and typed.
+
+    Extra columns are dropped; a missing column is an error.
+    """
+    actual = {f.name.lower(): f.name for f in df.schema.fields}
+    missing = [n for n in TRIP_COLUMN_NAMES if n not in actual]
+    if missing:
+        raise ValueError(f"cannot align trips, missing columns: {', '.join(missing)}")
+    types = {f.name: f.dataType for f in TRIP_SCHEMA.fields}
+    return df.select(*[F.col(f"`{actual[n]}`").cast(types[n]).alias(n) for n in TRIP_COLUMN_NAMES])
+
+
+def conform_feed(raw: DataFrame, spec: FeedSpec, legacy_weekend: bool = False) -> DataFrame:
+    """Deduplicate one raw feed and project it onto the conformed layout.
+
+    The steps are separate DataFrame transformations; Catalyst collapses
+    them into one projection over the deduplicated rows. Fails with
+    ``MissingFeedColumns`` if the feed lacks a required column.
+    """
+    resolve_columns(raw, spec)
+    return (
+        dedup_trips(raw)
+        .transform(rename_timestamps, spec)
+        .transform(tag_feed, spec.name)
+        .transform(derive_trip_columns, legacy_weekend)
+        .transform(fill_feed_columns, spec.defaults)
+        .transform(align_columns)
+    )
+
+
 def conformed_columns(raw: DataFrame, spec: FeedSpec, legacy_weekend: bool = False) -> list[Column]:
-    """The 32 conformed column expressions of one feed, in stored order."""
+    """The 32 conformed column expressions of one feed over its raw columns.
+
+    Used where the projection has to be applied to an existing plan, such as
+    after a streaming deduplication.
+    """
     actual = resolve_columns(raw, spec)
     types = {f.name: f.dataType for f in TRIP_SCHEMA.fields}
     base: dict[str, Column] = {}
@@ -36,8 +114,7 @@ def conformed_columns(raw: DataFrame, spec: FeedSpec, legacy_weekend: bool = Fal
     for name, value in spec.defaults.items():
         base[name] = F.lit(value).cast(types[name])
     pickup = base["pickup_datetime"]
-    dropoff = base["dropoff_datetime"]
-    duration = tf.trip_duration(pickup, dropoff)
+    duration = tf.trip_duration(pickup, base["dropoff_datetime"])
     derived = {
         "taxi_type": F.lit(spec.name),
         "trip_duration": duration,
@@ -55,20 +132,13 @@ def conformed_columns(raw: DataFrame, spec: FeedSpec, legacy_weekend: bool = Fal
     return [exprs[name].cast(types[name]).alias(name) for name in TRIP_COLUMN_NAMES]
 
 
-def conform_feed(raw: DataFrame, spec: FeedSpec, legacy_weekend: bool = False) -> DataFrame:
-    """Deduplicate one raw feed and project it onto the conformed layout.
-
-    Fails with ``MissingFeedColumns`` if the feed lacks a required column.
-    """
-    columns = conformed_columns(raw, spec, legacy_weekend)
-    return dedup_trips(raw).select(*columns)
-
-
 def conform_yellow(raw: DataFrame, legacy_weekend: bool = False) -> DataFrame:
+    """Conformed trips of the yellow feed."""
     return conform_feed(raw, YELLOW, legacy_weekend)
 
 
 def conform_green(raw: DataFrame, legacy_weekend: bool = False) -> DataFrame:
+    """Conformed trips of the green feed (its own column order and types)."""
     return conform_feed(raw, GREEN, legacy_weekend)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_small, join_pickup_zone
 from fleetlake.operators.pricing import CRASH_HOUR_SQL, with_crash_hour
-from fleetlake.operators.reports import CITY_BOROUGHS, airport_pickups, pickups_by_zone
+from fleetlake.operators.reports import airport_pickups, filter_city_boroughs, pickups_by_zone
 
 
 def avg_rides_by_weekday_period(fact: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def rides_vs_collisions(fact: DataFrame, zones: DataFrame, crashes: DataFrame) -
     stored borough, the day of the crash date and the hour read from the
     clock text. A side without the key counts 0.
     """
-    city = zones.where(F.col("borough").isin(CITY_BOROUGHS))
+    city = filter_city_boroughs(zones)
     rides = (
         join_pickup_zone(fact.select("pulocationid", "day_of_week", "hour"), city)
         .groupBy(

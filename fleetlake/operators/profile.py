@@ -125,14 +125,21 @@ def continuous_profile(trips: DataFrame, columns: Sequence[str] = CONTINUOUS_COL
         *[F.avg(c).alias(f"a_{i}") for i, c in enumerate(columns)],
         *[F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(columns)],
     )
+    labelled = {c: {"avg": f"a_{i}", "standard_deviation": f"s_{i}"} for i, c in enumerate(columns)}
+    return stack_profiles(stats, labelled)
+
+
+def stack_profiles(stats: DataFrame, labelled: dict[str, dict[str, str]]) -> DataFrame:
+    """Turn one aggregate row into one row per profiled column.
+
+    ``labelled`` maps each column name to ``{output field: aggregate column}``;
+    the output has ``col_name`` followed by those fields. This is the
+    ``UNION ALL`` of single-column profiles, computed from a single scan.
+    """
     rows = F.array(
         *[
-            F.struct(
-                F.lit(c).alias("col_name"),
-                F.col(f"a_{i}").alias("avg"),
-                F.col(f"s_{i}").alias("standard_deviation"),
-            )
-            for i, c in enumerate(columns)
+            F.struct(F.lit(name).alias("col_name"), *[F.col(src).alias(dst) for dst, src in fields.items()])
+            for name, fields in labelled.items()
         ]
     )
     return stats.select(F.inline(rows))

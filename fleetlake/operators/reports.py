@@ -107,9 +107,15 @@ def _ride_measure(legacy: bool):
     return F.sum("vendorid").cast("bigint") if legacy else F.count(F.lit(1))
 
 
+def filter_city_boroughs(df: DataFrame, column: str = "borough") -> DataFrame:
+    """Keep rows of the five city boroughs (exact text); EWR, Unknown and N/A go."""
+    return df.where(F.col(column).isin(CITY_BOROUGHS))
+
+
 def _city_trips(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    city = zones.where(F.col("borough").isin(CITY_BOROUGHS))
-    return join_pickup_zone(fact, city)
+    # Filtering the lookup first keeps the broadcast side small and drops
+    # non-city trips in the join itself.
+    return join_pickup_zone(fact, filter_city_boroughs(zones))
 
 
 def borough_trip_stats(fact: DataFrame, zones: DataFrame, legacy: bool = False) -> DataFrame:

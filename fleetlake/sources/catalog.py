@@ -190,6 +190,26 @@ def bind_csv_by_position(fields: DataFrame, schema: T.StructType) -> tuple[DataF
     return _convert(fields, pairs, extra_failure=F.col(CORRUPT_RECORD).isNotNull())
 
 
+def load_by_name(source: DataFrame, table: str, overwrite: bool = True) -> DataFrame:
+    """Load ``source`` into ``table`` matching columns by name; return the rejected rows.
+
+    Names match ignoring case and reading spaces as underscores. Rows whose
+    present values do not convert are not loaded; the load carries on.
+    """
+    target = source.sparkSession.table(table).schema
+    loaded, rejected = bind_by_name(source, target)
+    loaded.write.insertInto(table, overwrite=overwrite)
+    return rejected
+
+
+def load_by_position(source: DataFrame, table: str, overwrite: bool = False) -> DataFrame:
+    """Load ``source`` into ``table`` binding columns by position; return the rejected rows."""
+    target = source.sparkSession.table(table).schema
+    loaded, rejected = bind_by_position(source, target)
+    loaded.write.insertInto(table, overwrite=overwrite)
+    return rejected
+
+
 def full_refresh(df: DataFrame, table: str) -> None:
     """Empty ``table`` and load ``df`` into it, columns matched by name (case ignored)."""
     spark = df.sparkSession

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fleetlake.schemas import CODE_LOOKUPS
 
@@ -19,6 +20,20 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV with a fixed schema, skipping one header line; fields may be double-quoted."""
+    return spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"').csv(path)
+
+
+def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV taking column names from the header and inferring types.
+
+    Inference reads the data an extra time; use it for one-off files such as
+    a collision export, and ``scan_csv_typed`` for recurring loads.
+    """
+    return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
+
+
 @dataclass(frozen=True)
 class TripTables:
     """The input tables of one data folder, each ``<folder>/<name>.parquet``."""
