@@ -28,12 +28,18 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV taking column names from the header and inferring types.
 
-    Inference reads the data an extra time; use it for one-off files such as
-    a collision export, and ``scan_csv_typed`` for recurring loads.
+    Inference reads the data an extra time and may reinterpret text (a clock
+    time such as ``7:05`` becomes a timestamp); loads that must keep text as
+    given read with ``scan_csv_text`` and convert afterwards.
     """
     return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
 
 
+def scan_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with names from the header and every field as text."""
+    return spark.read.option("header", True).option("escape", '"').csv(path)
+
+
 @dataclass(frozen=True)
 class TripTables:
     """The input tables of one data folder, each ``<folder>/<name>.parquet``."""

@@ -206,3 +206,23 @@ def test_subway_csv_load_keeps_quotes_and_commas(spark, scratch):
     assert len(rows) == 1
     assert rows[0]["station_name"] == '110th St, "Central Park North"'
     assert spark.read.parquet(f"{scratch}/rej").count() == 1
+
+
+def test_collision_csv_with_spaced_headers_loads_by_name(spark, scratch):
+    from fleetlake.schemas import CRASH_SCHEMA
+    from fleetlake.sources.catalog import create_namespace, create_table, load_by_name
+    from fleetlake.sources.tables import scan_csv_inferred, scan_csv_text
+
+    path = f"{scratch}/crashes.csv"
+    with open(path, "w") as f:
+        f.write("CRASH DATE,CRASH TIME,BOROUGH,ZIP CODE,LATITUDE,LONGITUDE,COLLISION_ID,NUMBER OF PERSONS INJURED\n")
+        f.write("2024-01-10,7:05,BRONX,10451,40.8,-73.9,4601212,0\n")
+        f.write("2024-01-10,17:45,,,,,4601213,1\n")
+    create_namespace(spark, "crash_ns", f"{scratch}/wh/crash_ns.db")
+    create_table(spark, "crash_ns.crash_data", CRASH_SCHEMA, f"{scratch}/wh/crash_ns.db/crash_data")
+    assert dict(scan_csv_inferred(spark, path).dtypes)["COLLISION_ID"] == "int"
+    rejected = load_by_name(scan_csv_text(spark, path), "crash_ns.crash_data")
+    assert rejected.count() == 0
+    rows = sorted(spark.table("crash_ns.crash_data").collect(), key=lambda r: r["collision_id"])
+    assert [str(r["collision_id"]) for r in rows] == ["4601212", "4601213"]
+    assert rows[0]["crash_time"] == "7:05" and rows[1]["borough"] is None
