@@ -295,6 +295,46 @@ def approx_percentiles(
     )
 
 
+def monthly_trip_volume(conformed: DataFrame) -> DataFrame:
+    """Conformed trips per pickup year, month and feed, in calendar order.
+
+    These are the partitions of the conformed layer, so the report shows how
+    the layer's folders are filled and exposes months that are missing or
+    unusually small before they reach the fact.
+    """
+    return (
+        conformed.groupBy("year", "month", "taxi_type")
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"), F.asc_nulls_last("taxi_type"))
+    )
+
+
+def repeat_histogram(feeds: dict[str, DataFrame]) -> DataFrame:
+    """How often raw records repeat: per feed and number of copies, the distinct records.
+
+    ``copies`` is how many times a record occurs in its feed (1 for records
+    delivered once); ``records`` counts the distinct records with that many
+    copies and ``rows`` the raw rows they account for. Counting copies is the
+    same full-row aggregate as deduplication, with partial counts merged
+    map-side, so a record repeated millions of times stays cheap.
+    """
+    parts = []
+    for name, raw in feeds.items():
+        copies = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("copies"))
+        parts.append(
+            copies.groupBy("copies").agg(F.count(F.lit(1)).alias("records")).select(
+                F.lit(name).alias("feed"),
+                "copies",
+                "records",
+                (F.col("copies") * F.col("records")).alias("rows"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def conformed_quality_summary(
     yellow_raw: DataFrame, green_raw: DataFrame, conformed: DataFrame, zones: DataFrame
 ) -> DataFrame:
@@ -371,6 +411,18 @@ FROM (SELECT avg({c}) AS avg_{c}, quantile_cont({c}, [{probs}]) AS q FROM confor
 DISTANCE_PERCENTILES_SQL = _percentile_profile_sql("trip_distance")
 FARE_PERCENTILES_SQL = _percentile_profile_sql("fare_amount")
 
+MONTHLY_TRIP_VOLUME_SQL = """
+SELECT year, month, taxi_type, count(*) AS trips FROM conformed_trips
+GROUP BY year, month, taxi_type ORDER BY year, month, taxi_type
+"""
+REPEAT_HISTOGRAM_SQL = """
+SELECT feed, copies, count(*) AS records, copies * count(*) AS rows
+FROM (SELECT 'yellow' AS feed, count(*) AS copies FROM yellow_tripdata y GROUP BY y
+      UNION ALL
+      SELECT 'green' AS feed, count(*) AS copies FROM green_tripdata g GROUP BY g)
+GROUP BY feed, copies
+"""
+
 CONFORMED_QUALITY_SUMMARY_SQL = """
 SELECT (SELECT count(*) FROM yellow_tripdata) + (SELECT count(*) FROM green_tripdata) AS raw_rows,
        count(*) AS conformed_rows,

@@ -262,6 +262,15 @@ def trip_percentiles_approx(spark: SparkSession, data_folder: str) -> DataFrame:
     return profile.approx_percentiles(conformed_from_raw(spark, data_folder))
 
 
+def monthly_trip_volume(spark: SparkSession, data_folder: str) -> DataFrame:
+    return profile.monthly_trip_volume(conformed_from_raw(spark, data_folder))
+
+
+def repeat_histogram(spark: SparkSession, data_folder: str) -> DataFrame:
+    t = TripTables(spark, data_folder)
+    return profile.repeat_histogram({"yellow": t.yellow(), "green": t.green()})
+
+
 def conformed_quality_summary(spark: SparkSession, data_folder: str) -> DataFrame:
     t = TripTables(spark, data_folder)
     return profile.conformed_quality_summary(

@@ -75,6 +75,8 @@ CASES = {
     "stream_outlier_alerts": (T("SELECT * FROM outlier_trips"), False),
     "stream_collision_counts": (pricing.COLLISION_PRICING_SQL, False),
     "decode_trip_codes": (T(joins.DECODE_TRIP_CODES_SQL), False),
+    "monthly_trip_volume": (T(profile.MONTHLY_TRIP_VOLUME_SQL), True),
+    "repeat_histogram": (profile.REPEAT_HISTOGRAM_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "odd"]
