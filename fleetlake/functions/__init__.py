@@ -6,7 +6,9 @@ Spark functions, so the expressions stay inside whole-stage code generation.
 
 from fleetlake.functions.clock import (
     average_speed,
+    calendar_parts,
     clock_hour,
+    clock_strings,
     clock_time,
     crash_hour,
     day_of_week,
@@ -19,7 +21,9 @@ from fleetlake.functions.labels import airport_label
 __all__ = [
     "airport_label",
     "average_speed",
+    "calendar_parts",
     "clock_hour",
+    "clock_strings",
     "clock_time",
     "crash_hour",
     "day_of_week",

@@ -46,6 +46,17 @@ def clock_hour(ts: Column | str) -> Column:
     return F.lpad(F.hour(_col(ts)).cast("string"), 2, "0")
 
 
+def calendar_parts(ts: Column | str) -> dict[str, Column]:
+    """``year``, ``month`` and ``day_of_month`` of a timestamp."""
+    ts = _col(ts)
+    return {"year": F.year(ts), "month": F.month(ts), "day_of_month": F.dayofmonth(ts)}
+
+
+def clock_strings(ts: Column | str) -> dict[str, Column]:
+    """``time`` as ``HH:mm:ss`` and ``hour`` as zero-padded text."""
+    return {"time": clock_time(ts), "hour": clock_hour(ts)}
+
+
 def time_of_day(ts: Column | str) -> Column:
     """Morning for hours 0-11, Afternoon for 12-17, Evening otherwise (NULL included)."""
     h = F.hour(_col(ts))

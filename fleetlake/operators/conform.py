@@ -51,12 +51,9 @@ def derive_trip_columns(df: DataFrame, legacy_weekend: bool = False) -> DataFram
         {
             "trip_duration": duration,
             "average_speed": tf.average_speed(F.col("trip_distance").cast("double"), duration),
-            "month": F.month(pickup),
-            "time": tf.clock_time(pickup),
-            "hour": tf.clock_hour(pickup),
+            **tf.calendar_parts(pickup),
+            **tf.clock_strings(pickup),
             "timeofday": tf.time_of_day(pickup),
-            "day_of_month": F.dayofmonth(pickup),
-            "year": F.year(pickup),
             "day_of_week": tf.day_of_week(pickup),
             "is_weekend": tf.is_weekend(pickup, legacy=legacy_weekend),
         }

@@ -33,6 +33,7 @@ from fleetlake.sources.catalog import (
 )
 from fleetlake.sources.feeds import GREEN, YELLOW, FeedSpec, assert_feeds_usable, resolve_columns
 from fleetlake.sources.sinks import replace_partitions, write_flat, write_partitioned
+from fleetlake.sources.tables import scan_partitioned
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def read_conformed(
     ``years`` and ``months`` (None for all) become partition filters, so only
     the chosen folders are listed and read.
     """
-    df = spark.read.schema(TRIP_SCHEMA).option("basePath", path).parquet(path)
+    df = scan_partitioned(spark, path, TRIP_SCHEMA)
     if years is not None:
         df = df.where(F.col("year").isin([int(y) for y in years]) if list(years) else F.lit(False))
     if months is not None:
@@ -84,7 +85,7 @@ def read_conformed(
 
 def scan_conformed_valid_years(spark: SparkSession, path: str) -> DataFrame:
     """The conformed layer without years up to 2009, pruned by folder."""
-    df = spark.read.schema(TRIP_SCHEMA).option("basePath", path).parquet(path)
+    df = scan_partitioned(spark, path, TRIP_SCHEMA)
     return filter_valid_years(df).select(*TRIP_COLUMN_NAMES)
 
 

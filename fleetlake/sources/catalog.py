@@ -190,6 +190,15 @@ def bind_csv_by_position(fields: DataFrame, schema: T.StructType) -> tuple[DataF
     return _convert(fields, pairs, extra_failure=F.col(CORRUPT_RECORD).isNotNull())
 
 
+def load_skip_bad_rows(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """``(loaded, rejected)`` rows of a headed CSV bound to ``schema`` by position.
+
+    A line with the wrong number of fields, or with a value that does not
+    convert, is rejected; the rest loads.
+    """
+    return bind_csv_by_position(read_csv_fields(spark, path, len(schema.fields)), schema)
+
+
 def load_by_name(source: DataFrame, table: str, overwrite: bool = True) -> DataFrame:
     """Load ``source`` into ``table`` matching columns by name; return the rejected rows.
 

@@ -20,6 +20,18 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def scan_partitioned(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a partitioned dataset, recovering partition columns from ``name=value`` folders.
+
+    With ``schema`` (which must include the partition columns) the partition
+    values take its types instead of inferred ones.
+    """
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(root)
+
+
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with a fixed schema, skipping one header line; fields may be double-quoted."""
     return spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"').csv(path)
