@@ -91,11 +91,12 @@ def crash_hour(text: Column | str) -> Column:
     mm = F.regexp_extract(text, CLOCK_TEXT_PATTERN, 2)
     ss = F.regexp_extract(text, CLOCK_TEXT_PATTERN, 3)
     matched = text.rlike(CLOCK_TEXT_PATTERN)
-    hour = hh.cast("int")
+    # try_cast: a non-matching value extracts as '' and must not raise under ANSI casts.
+    hour = hh.try_cast("int")
     valid = (
         matched
         & (hour <= 23)
-        & (mm.cast("int") <= 59)
-        & ((ss == "") | (ss.cast("int") <= 59))
+        & (mm.try_cast("int") <= 59)
+        & ((ss == "") | (ss.try_cast("int") <= 59))
     )
     return F.when(valid, hour)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.labels import AIRPORT_LABELS, AIRPORT_ZONE_NAMES, airport_label
-from fleetlake.operators.joins import broadcast_if_small, join_pickup_zone
+from fleetlake.operators.joins import join_pickup_zone
 
 # The five boroughs of the city proper, as spelt in the zone lookup.
 CITY_BOROUGHS = ["Bronx", "Brooklyn", "Queens", "Staten Island", "Manhattan"]
