@@ -9,11 +9,19 @@ Layers, per environment, under one root folder::
 The conformed layer is written and read back before cleaning. That cuts the
 lineage at the deduplication (the one full-size shuffle), lets cleaning
 prune stray years by folder, and means a lost executor costs at most one
-stage. Tables are replaced only after every layer is written.
+stage.
+
+In the full job each run writes its fact and outlier layers into a fresh
+``transformed/<run>`` folder, and only after both are written are the
+environment's two tables pointed at them. Replacing a table is then a
+metadata change instead of a second copy of the data, and a failed run
+leaves the previous tables intact. Earlier runs' folders are left in place
+for a retention job to remove.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -29,7 +37,7 @@ from fleetlake.sources.catalog import (
     check_environment,
     create_tables,
     env_table,
-    full_refresh,
+    point_table_at,
 )
 from fleetlake.sources.feeds import GREEN, YELLOW, FeedSpec, assert_feeds_usable, resolve_columns
 from fleetlake.sources.sinks import replace_partitions, write_flat, write_partitioned
@@ -38,21 +46,26 @@ from fleetlake.sources.tables import scan_partitioned
 
 @dataclass(frozen=True)
 class TripLayers:
-    """Folders of one environment's trip layers."""
+    """Folders of one environment's trip layers; ``run`` versions the transformed ones."""
 
     root: str
+    run: str | None = None
 
     @property
     def conformed(self) -> str:
         return f"{self.root}/conformed"
 
+    @property
+    def transformed(self) -> str:
+        return f"{self.root}/transformed" + (f"/{self.run}" if self.run else "")
+
     @property
     def fact(self) -> str:
-        return f"{self.root}/transformed/fact"
+        return f"{self.transformed}/fact"
 
     @property
     def outliers(self) -> str:
-        return f"{self.root}/transformed/outliers"
+        return f"{self.transformed}/outliers"
 
 
 def build_conformed_layer(yellow_raw: DataFrame, green_raw: DataFrame, path: str) -> None:
@@ -107,19 +120,21 @@ def run_trip_etl(
     """Run the whole trip job for ``env`` and return its fact table.
 
     ``env`` must be 'dev' or 'prod' and is checked before anything is read
-    or written. Layers go under ``<root>/<env>``; the environment's fact and
-    outlier tables are replaced by name-matched loads once both layers are
-    written. The other environment's tables and folders are not touched, and
-    a rerun on the same input leaves the same tables.
+    or written. Layers go under ``<root>/<env>``; the transformed layers of
+    this run get their own folder, and the environment's fact and outlier
+    tables are pointed at them once both are written. The other
+    environment's tables and folders are not touched, and a rerun on the
+    same input leaves tables with the same rows.
     """
     check_environment(env)
-    layers = TripLayers(f"{root}/{env}")
+    layers = TripLayers(f"{root}/{env}", run=uuid.uuid4().hex[:12])
     create_tables(spark, namespace, f"{root}/warehouse")
     build_conformed_layer(yellow_raw, green_raw, layers.conformed)
     build_transformed_layers(spark, layers)
-    full_refresh(spark.read.parquet(layers.fact), env_table(namespace, env, FACT_TABLE))
-    full_refresh(spark.read.parquet(layers.outliers), env_table(namespace, env, OUTLIER_TABLE))
-    return spark.table(env_table(namespace, env, FACT_TABLE))
+    fact_table = env_table(namespace, env, FACT_TABLE)
+    point_table_at(spark, fact_table, layers.fact)
+    point_table_at(spark, env_table(namespace, env, OUTLIER_TABLE), layers.outliers)
+    return spark.table(fact_table)
 
 
 def _month_bounds(year: int, month: int) -> tuple[str, str]:

@@ -231,6 +231,17 @@ def full_refresh(df: DataFrame, table: str) -> None:
     ordered.write.insertInto(table, overwrite=True)
 
 
+def point_table_at(spark: SparkSession, table: str, path: str) -> None:
+    """Make the external ``table`` read the dataset at ``path`` (a metadata change).
+
+    The dataset must already have the table's columns. Swapping locations
+    replaces a table's contents without copying them, and readers see
+    either the old or the new dataset, never a half-written one.
+    """
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
 def append_rows(df: DataFrame, table: str) -> None:
     """Append ``df`` to ``table`` by position (``df`` already has the table's layout)."""
     df.write.insertInto(table, overwrite=False)

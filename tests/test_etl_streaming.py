@@ -34,8 +34,11 @@ def test_full_refresh_environments(spark, sf_small, scratch):
     assert not os.path.exists(f"{scratch}/prod")
     expected = _rows(etl.split_trips(conform_trip_feeds(t.yellow(), t.green()))[0])
     assert len(first) == len(expected)
+    location = spark.sql("DESCRIBE TABLE EXTENDED etl_ns.dev_fact_green_yellow").where("col_name = 'Location'")
     again = _rows(etl.run_trip_etl(spark, t.yellow(), t.green(), scratch, "etl_ns", "dev"))
     assert again == first
+    moved = spark.sql("DESCRIBE TABLE EXTENDED etl_ns.dev_fact_green_yellow").where("col_name = 'Location'")
+    assert location.first()["data_type"] != moved.first()["data_type"]
     outliers = spark.table(env_table("etl_ns", "dev", OUTLIER_TABLE))
     assert outliers.count() == possible_fraud(conform_trip_feeds(t.yellow(), t.green())).count()
 
