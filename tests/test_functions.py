@@ -108,3 +108,25 @@ def test_airport_label(spark):
     df = spark.createDataFrame([(1,), (132,), (138,), (2,), (None,)], "id int")
     got = [r[0] for r in df.select(tf.airport_label("id")).collect()]
     assert got == ["Newark Airport (EWR)", "JFK Airport (JFK)", "LaGuardia Airport (LGA)", None, None]
+
+
+def test_crash_hour_matches_a_plain_parser(spark):
+    import random
+    import re
+
+    def parse(text):
+        if text is None:
+            return None
+        m = re.fullmatch(r"\s*(\d{1,2}):(\d{2})(?::(\d{2}))?\s*", text)
+        if not m:
+            return None
+        h, mi, se = int(m.group(1)), int(m.group(2)), int(m.group(3) or 0)
+        return h if h <= 23 and mi <= 59 and se <= 59 else None
+
+    rng = random.Random(5)
+    pieces = ["", " ", "0", "7", "9", "12", "23", "24", "99", ":", "00", "05", "59", "60", ".", "a", "\t"]
+    samples = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 6))) for _ in range(600)]
+    samples += [None, "7:05", " 7:05 ", "07:26:35", "23:59:59", "24:00", "12:61", "9.30"]
+    df = spark.createDataFrame([(s,) for s in samples], "t string")
+    got = [r[0] for r in df.select(tf.crash_hour("t")).collect()]
+    assert got == [parse(s) for s in samples]

@@ -159,3 +159,19 @@ def test_airport_zone_premium_median(spark):
     assert out["East Harlem South"]["airport_pickups"] == 3
     assert out["East Harlem North"]["borough_median"] == 1.0
     assert out["East Harlem South"]["premium_ratio"] == 3.0
+
+
+def test_percent_rounding_matches_exact_fractions(spark):
+    from fractions import Fraction
+    import random
+
+    rng = random.Random(11)
+    pairs = [(rng.randint(0, 5000), rng.randint(1, 5000)) for _ in range(400)]
+    pairs += [(k, 800 * k) for k in range(1, 40)] + [(k, 8) for k in range(9)] + [(3, 2000), (1, 400000)]
+    pairs = [(c, t) for c, t in pairs if c <= t]
+    df = spark.createDataFrame(pairs, "c bigint, t bigint")
+    got = [r[0] for r in df.select(pricing.rounded_percent(F.col("c"), F.col("t"))).collect()]
+    for (c, t), g in zip(pairs, got):
+        exact = Fraction(c * 100, t)
+        want = round(exact, 2)  # Fraction rounding is exact, halves to even
+        assert g == float(want), (c, t, g, want)
