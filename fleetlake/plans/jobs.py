@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import clean as cleaning
 from fleetlake.operators import conform as conforming
-from fleetlake.operators import joins
-from fleetlake.operators import dashboards, pricing, profile, reports
+from fleetlake.operators import dashboards, joins, pricing, profile, reports
 from fleetlake.plans import etl, loads, pricing_export, views
 from fleetlake.plans.workspace import new_run_folder
 from fleetlake.sources import catalog, feeds
@@ -26,6 +25,11 @@ from fleetlake.streaming import collisions as collision_streams
 from fleetlake.streaming import trips as trip_streams
 
 
+def _run_namespace(run_folder: str) -> str:
+    """A catalog namespace private to one run, named after its folder."""
+    return "fleetlake_" + run_folder.rsplit("-", 1)[-1]
+
+
 def conformed_from_raw(spark: SparkSession, data_folder: str) -> DataFrame:
     """Conformed trips of both raw feeds (lazy)."""
     t = TripTables(spark, data_folder)
@@ -76,7 +80,7 @@ def trip_etl_full_refresh(spark: SparkSession, data_folder: str, env: str = "dev
     check_environment(env)
     t = TripTables(spark, data_folder)
     root = new_run_folder(spark, "trip-etl")
-    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    namespace = _run_namespace(root)
     return etl.run_trip_etl(spark, t.yellow(), t.green(), root, namespace, env)
 
 
@@ -292,7 +296,7 @@ def count_collisions(spark: SparkSession, data_folder: str) -> DataFrame:
 def collision_pricing_export(spark: SparkSession, data_folder: str) -> DataFrame:
     """Derive the price table, export it as CSV, load it and publish its view."""
     root = new_run_folder(spark, "pricing")
-    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    namespace = _run_namespace(root)
     crashes = TripTables(spark, data_folder).crashes()
     return pricing_export.export_collision_pricing(spark, crashes, f"{root}/export", namespace, f"{root}/warehouse")
 
@@ -300,7 +304,7 @@ def collision_pricing_export(spark: SparkSession, data_folder: str) -> DataFrame
 def pricing_view(spark: SparkSession, data_folder: str) -> DataFrame:
     """The pricing view over the loaded price table (count stored as int)."""
     root = new_run_folder(spark, "pricing-view")
-    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    namespace = _run_namespace(root)
     crashes = TripTables(spark, data_folder).crashes()
     pricing_export.export_collision_pricing(spark, crashes, f"{root}/export", namespace, f"{root}/warehouse")
     return spark.table(pricing_export.PRICING_VIEW)
@@ -371,7 +375,7 @@ def airport_zone_premium(spark: SparkSession, data_folder: str) -> DataFrame:
 def load_crash_data(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load collision reports into the typed crash table (name-matched)."""
     root = new_run_folder(spark, "load-crashes")
-    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    namespace = _run_namespace(root)
     source = TripTables(spark, data_folder).crashes()
     return loads.load_crash_data(spark, source, namespace, f"{root}/warehouse", f"{root}/rejected")
 
@@ -379,7 +383,7 @@ def load_crash_data(spark: SparkSession, data_folder: str) -> DataFrame:
 def load_subway_entrances(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load subway entrances into the typed 20-column table (by position)."""
     root = new_run_folder(spark, "load-subway")
-    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    namespace = _run_namespace(root)
     source = TripTables(spark, data_folder).subway()
     return loads.load_subway_entrances(spark, source, namespace, f"{root}/warehouse", f"{root}/rejected")
 
@@ -388,7 +392,7 @@ def seed_dimensions(spark: SparkSession, data_folder: str) -> DataFrame:
     """Create and fill the six lookup tables; return the stored zone lookup."""
     t = TripTables(spark, data_folder)
     root = new_run_folder(spark, "seed")
-    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    namespace = _run_namespace(root)
     return catalog.seed_dimensions(spark, namespace, f"{root}/warehouse", t.zones(), t.code_lookups())
 
 
@@ -397,7 +401,7 @@ def publish_report_views(spark: SparkSession, data_folder: str, env: str = "dev"
     check_environment(env)
     t = TripTables(spark, data_folder)
     root = new_run_folder(spark, "views")
-    namespace = "fleetlake_" + root.rsplit("-", 1)[-1]
+    namespace = _run_namespace(root)
     pricing_export.export_collision_pricing(spark, t.crashes(), f"{root}/export", namespace, f"{root}/warehouse")
     price_table = spark.table(f"{namespace}.{catalog.PRICE_TABLE}")
     return views.publish_report_views(
