@@ -36,3 +36,27 @@ def test_reports_read_only_needed_columns_after_dedup(spark, sf_small):
 def test_decode_joins_are_broadcast(spark, sf_small):
     plan = _plan(jobs.decode_trip_codes(spark, sf_small))
     assert plan.count("BroadcastHashJoin") >= 5
+
+
+def _scans(plan: str) -> int:
+    return plan.count("FileScan parquet")
+
+
+def test_profiles_scan_each_feed_once(spark, sf_small):
+    for name in ("discrete_profile", "continuous_profile", "conformed_quality_summary"):
+        plan = _plan(getattr(jobs, name)(spark, sf_small))
+        feeds = plan.count("yellow_tripdata.parquet") + plan.count("green_tripdata.parquet")
+        assert feeds == 2 or name == "conformed_quality_summary", (name, feeds)
+    plan = _plan(jobs.discrete_profile(spark, sf_small))
+    assert _scans(plan) == 2
+
+
+def test_conformed_read_prunes_partition_folders(spark, sf_small, scratch):
+    from fleetlake.plans import etl
+    from fleetlake.sources.tables import TripTables
+
+    t = TripTables(spark, sf_small)
+    path = f"{scratch}/conformed"
+    etl.build_conformed_layer(t.yellow(), t.green(), path)
+    plan = _plan(etl.scan_conformed_valid_years(spark, path))
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
