@@ -166,3 +166,38 @@ def assert_feeds_usable(feeds: dict[str, DataFrame]) -> None:
     """Stop with ``MissingFeedColumns`` when any feed lacks a required column."""
     for feed_name, df in feeds.items():
         resolve_columns(df, FEEDS[feed_name])
+
+
+# --- DuckDB statement of the same result -------------------------------------
+
+
+def _required_values_sql() -> str:
+    rows = []
+    for spec in (YELLOW, GREEN):
+        for name, dtype in spec.required_columns():
+            rows.append(f"('{spec.name}', '{name}', '{dtype.simpleString()}')")
+    return ",\n       ".join(rows)
+
+
+# Presence and type of each required column, read from DuckDB's catalog of the
+# raw tables ``yellow_tripdata`` and ``green_tripdata``; DuckDB type names are
+# spelt as Spark's.
+CHECK_FEED_SCHEMAS_SQL = f"""
+WITH required(feed, column_name, target_type) AS (
+VALUES {_required_values_sql()}
+), raw AS (
+  SELECT table_name, column_name,
+         CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'FLOAT' THEN 'float'
+                        WHEN 'SMALLINT' THEN 'smallint' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date'
+                        ELSE lower(data_type) END AS raw_type
+  FROM information_schema.columns
+  WHERE table_name IN ('yellow_tripdata', 'green_tripdata')
+)
+SELECT r.feed, r.column_name, w.raw_type, r.target_type,
+       CASE WHEN w.raw_type IS NULL THEN 'missing' WHEN w.raw_type = r.target_type THEN 'ok' ELSE 'cast' END
+           AS status
+FROM required r
+LEFT JOIN raw w ON w.table_name = r.feed || '_tripdata' AND lower(w.column_name) = lower(r.column_name)
+"""

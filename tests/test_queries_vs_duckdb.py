@@ -9,6 +9,7 @@ import pytest
 from fleetlake.operators import dashboards, joins, pricing, profile, reports
 from fleetlake.operators.conform import CONFORMED_TRIPS_SQL
 from fleetlake.plans import jobs, loads
+from fleetlake.sources import feeds
 from fleetlake.trip_sql import with_trip_relations
 from tests.compare import assert_same, duckdb_over
 from tests.conftest import data_root
@@ -77,6 +78,7 @@ CASES = {
     "decode_trip_codes": (T(joins.DECODE_TRIP_CODES_SQL), False),
     "monthly_trip_volume": (T(profile.MONTHLY_TRIP_VOLUME_SQL), True),
     "repeat_histogram": (profile.REPEAT_HISTOGRAM_SQL, False),
+    "check_feed_schemas": (feeds.CHECK_FEED_SCHEMAS_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "odd"]
