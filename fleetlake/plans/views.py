@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import reports
+from fleetlake.operators import pricing as pricing_sql
 from fleetlake.operators.pricing import pricing_view
 from fleetlake.sources.catalog import check_environment
+from fleetlake.trip_sql import with_trip_relations
 
 # View names; dev views carry the "dev_" prefix.
 REPORT_VIEWS = [
@@ -55,3 +57,27 @@ def publish_report_views(
             )
         )
     return reduce(DataFrame.unionByName, counts)
+
+
+# --- DuckDB statement of the same result (dev environment) -----------------
+
+
+def _view_counts_sql() -> str:
+    bodies = [
+        reports.BOROUGH_TRIP_STATS_SQL,
+        reports.RIDES_BY_HOUR_BOROUGH_SQL,
+        reports.PICKUPS_BY_ZONE_SQL,
+        reports.AIRPORT_PICKUPS_SQL,
+        reports.OUTLIERS_BY_LOCATION_SQL,
+        reports.FRAUD_BY_DATE_SQL,
+        pricing_sql.PRICING_VIEW_SQL,
+    ]
+    parts = [
+        f"SELECT 'dev_{name}' AS view_name, (SELECT count(*) FROM ({body.strip()})) AS row_count"
+        for name, body in zip(REPORT_VIEWS, bodies)
+    ]
+    return with_trip_relations("\nUNION ALL\n".join(parts))
+
+
+# Row count of each published dev view, over the raw tables.
+PUBLISH_REPORT_VIEWS_SQL = _view_counts_sql()

@@ -8,7 +8,7 @@ import pytest
 
 from fleetlake.operators import dashboards, joins, pricing, profile, reports
 from fleetlake.operators.conform import CONFORMED_TRIPS_SQL
-from fleetlake.plans import jobs, loads
+from fleetlake.plans import jobs, loads, views
 from fleetlake.sources import feeds
 from fleetlake.trip_sql import with_trip_relations
 from tests.compare import assert_same, duckdb_over
@@ -79,6 +79,7 @@ CASES = {
     "monthly_trip_volume": (T(profile.MONTHLY_TRIP_VOLUME_SQL), True),
     "repeat_histogram": (profile.REPEAT_HISTOGRAM_SQL, False),
     "check_feed_schemas": (feeds.CHECK_FEED_SCHEMAS_SQL, False),
+    "publish_report_views": (views.PUBLISH_REPORT_VIEWS_SQL, False),
 }
 
 FOLDERS = ["sf0.001", "odd"]
