@@ -9,7 +9,7 @@ the plan stays lazy and no rows pass through the Python driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.schemas import TRIP_COLUMN_NAMES
@@ -29,6 +29,13 @@ def filter_valid_years(trips: DataFrame, after: int = FIRST_VALID_YEAR_AFTER) ->
     return trips.where(F.col("year") > after)
 
 
+def outlier_condition(fare_over: float = OUTLIER_FARE_OVER, distance_from: float = DISTANCE_LIMIT) -> Column:
+    """True for ``fare_amount > fare_over`` or ``trip_distance >= distance_from``; never NULL."""
+    return F.coalesce(F.col("fare_amount") > fare_over, F.lit(False)) | F.coalesce(
+        F.col("trip_distance") >= distance_from, F.lit(False)
+    )
+
+
 def outlier_report(
     trips: DataFrame, fare_over: float = OUTLIER_FARE_OVER, distance_from: float = DISTANCE_LIMIT
 ) -> DataFrame:
@@ -36,10 +43,7 @@ def outlier_report(
 
     A NULL on one side makes that side false. Nothing is imputed.
     """
-    return trips.where(
-        F.coalesce(F.col("fare_amount") > fare_over, F.lit(False))
-        | F.coalesce(F.col("trip_distance") >= distance_from, F.lit(False))
-    )
+    return trips.where(outlier_condition(fare_over, distance_from))
 
 
 def filter_distance(trips: DataFrame, limit: float = DISTANCE_LIMIT) -> DataFrame:

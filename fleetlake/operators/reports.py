@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.labels import AIRPORT_LABELS, AIRPORT_ZONE_NAMES, airport_label
+from fleetlake.operators.clean import filter_valid_years, outlier_condition
 from fleetlake.operators.joins import join_pickup_zone
 
 # The five boroughs of the city proper, as spelt in the zone lookup.
@@ -203,6 +204,31 @@ def outliers_by_location(outliers: DataFrame) -> DataFrame:
     )
 
 
+def outlier_rate_by_zone(conformed: DataFrame, zones: DataFrame) -> DataFrame:
+    """Share of each pickup zone's valid-year trips that are possible fraud.
+
+    Raw outlier counts per zone mostly follow traffic; dividing by the zone's
+    trips ranks zones by risk instead. Trips and outliers are counted in one
+    pass (a conditional count); zone labels come from a size-checked
+    broadcast join and are NULL for ids without a zone row. Rows are ordered
+    by descending rate, then zone id.
+    """
+    per_zone = (
+        filter_valid_years(conformed)
+        .groupBy("pulocationid")
+        .agg(F.count(F.lit(1)).alias("trips"), F.count_if(outlier_condition()).alias("outliers"))
+    )
+    labels = join_pickup_zone(per_zone, zones, keep_unmatched=True)
+    return labels.select(
+        "pulocationid",
+        "borough",
+        "zone",
+        "trips",
+        "outliers",
+        (F.col("outliers") / F.col("trips")).alias("outlier_rate"),
+    ).orderBy(F.desc_nulls_last("outlier_rate"), F.asc_nulls_last("pulocationid"))
+
+
 def fraud_by_date(outliers: DataFrame) -> DataFrame:
     """Total fare of possible-fraud trips per pickup date, in date order."""
     return (
@@ -314,6 +340,15 @@ ORDER BY num_of_pickups DESC, z.borough, pickup_zone, t.dolocationid
 OUTLIERS_BY_LOCATION_SQL = """
 SELECT pulocationid, count(*) AS num_outliers FROM outlier_trips GROUP BY pulocationid ORDER BY pulocationid
 """
+OUTLIER_RATE_BY_ZONE_SQL = """
+SELECT t.pulocationid, z.borough, z.zone, t.trips, t.outliers, t.outliers / t.trips AS outlier_rate
+FROM (SELECT pulocationid, count(*) AS trips,
+             count(*) FILTER (WHERE coalesce(fare_amount > 150, false) OR coalesce(trip_distance >= 60, false))
+                 AS outliers
+      FROM conformed_trips WHERE year > 2009 GROUP BY pulocationid) t
+LEFT JOIN dim_zone_lookup z ON t.pulocationid = z.locationid
+ORDER BY outlier_rate DESC, t.pulocationid
+"""
 FRAUD_BY_DATE_SQL = """
 SELECT day_of_month, month, year, sum(fare_amount) AS total_fare_amount
 FROM outlier_trips GROUP BY day_of_month, month, year ORDER BY year, month, day_of_month

@@ -219,6 +219,11 @@ def outliers_by_location(spark: SparkSession, data_folder: str) -> DataFrame:
     return reports.outliers_by_location(outliers_from_raw(spark, data_folder))
 
 
+def outlier_rate_by_zone(spark: SparkSession, data_folder: str) -> DataFrame:
+    t = TripTables(spark, data_folder)
+    return reports.outlier_rate_by_zone(conformed_from_raw(spark, data_folder), t.zones())
+
+
 def fraud_by_date(spark: SparkSession, data_folder: str) -> DataFrame:
     return reports.fraud_by_date(outliers_from_raw(spark, data_folder))
 

@@ -80,6 +80,7 @@ CASES = {
     "repeat_histogram": (profile.REPEAT_HISTOGRAM_SQL, False),
     "check_feed_schemas": (feeds.CHECK_FEED_SCHEMAS_SQL, False),
     "publish_report_views": (views.PUBLISH_REPORT_VIEWS_SQL, False),
+    "outlier_rate_by_zone": (T(reports.OUTLIER_RATE_BY_ZONE_SQL), False),
 }
 
 FOLDERS = ["sf0.001", "odd"]
