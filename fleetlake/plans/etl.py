@@ -89,10 +89,10 @@ def read_conformed(
     the chosen folders are listed and read.
     """
     df = scan_partitioned(spark, path, TRIP_SCHEMA)
-    if years is not None:
-        df = df.where(F.col("year").isin([int(y) for y in years]) if list(years) else F.lit(False))
-    if months is not None:
-        df = df.where(F.col("month").isin([int(m) for m in months]) if list(months) else F.lit(False))
+    for column, chosen in (("year", years), ("month", months)):
+        if chosen is not None:
+            values = sorted({int(v) for v in chosen})
+            df = df.where(F.col(column).isin(values) if values else F.lit(False))
     return df.select(*TRIP_COLUMN_NAMES)
 
 

@@ -134,51 +134,63 @@ def decode_trip_codes(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def duration_by_weekday(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean trip duration per day of week over clean trips."""
     return reports.duration_by_weekday(fact_from_raw(spark, data_folder))
 
 
 def duration_by_timeofday(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean trip duration per time of day over clean trips."""
     return reports.duration_by_timeofday(fact_from_raw(spark, data_folder))
 
 
 def duration_by_taxi_type(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean trip duration per feed over clean trips."""
     return reports.duration_by_taxi_type(fact_from_raw(spark, data_folder))
 
 
 def distance_by_borough(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean trip distance per pickup borough over clean trips, non-city boroughs included."""
     t = TripTables(spark, data_folder)
     return reports.distance_by_borough(fact_from_raw(spark, data_folder), t.zones())
 
 
 def distance_by_timeofday(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean trip distance per time of day over clean trips."""
     return reports.distance_by_timeofday(fact_from_raw(spark, data_folder))
 
 
 def distance_by_taxi_type(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean trip distance per feed over clean trips."""
     return reports.distance_by_taxi_type(fact_from_raw(spark, data_folder))
 
 
 def fare_by_timeofday(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean fare per time of day over clean trips."""
     return reports.fare_by_timeofday(fact_from_raw(spark, data_folder))
 
 
 def fare_by_taxi_type(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean fare per feed over clean trips."""
     return reports.fare_by_taxi_type(fact_from_raw(spark, data_folder))
 
 
 def fare_by_payment_type(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean fare per raw payment code over clean trips."""
     return reports.fare_by_payment_type(fact_from_raw(spark, data_folder))
 
 
 def congestion_by_hour(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Rides and mean duration per pickup hour, in hour order."""
     return reports.congestion_by_hour(fact_from_raw(spark, data_folder))
 
 
 def congestion_by_weekday_zone(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Rides and mean duration per day of week and pickup zone id."""
     return reports.congestion_by_weekday_zone(fact_from_raw(spark, data_folder))
 
 
 def passenger_demand(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Rides per day of week, time of day and pickup zone id."""
     return reports.passenger_demand(fact_from_raw(spark, data_folder))
 
 
@@ -186,45 +198,54 @@ def passenger_demand(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def borough_trip_stats(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Rounded trip means and ride counts per city borough."""
     t = TripTables(spark, data_folder)
     return reports.borough_trip_stats(fact_from_raw(spark, data_folder), t.zones())
 
 
 def borough_trip_stats_legacy(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Borough statistics with the published ride count (sum of vendor ids)."""
     t = TripTables(spark, data_folder)
     return reports.borough_trip_stats(fact_from_raw(spark, data_folder), t.zones(), legacy=True)
 
 
 def rides_by_hour_borough(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Rides per hour, time of day, day of week and city borough, busiest first."""
     t = TripTables(spark, data_folder)
     return reports.rides_by_hour_borough(fact_from_raw(spark, data_folder), t.zones())
 
 
 def rides_by_hour_borough_legacy(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Hourly borough rides as published (sum of vendor ids)."""
     t = TripTables(spark, data_folder)
     return reports.rides_by_hour_borough(fact_from_raw(spark, data_folder), t.zones(), legacy=True)
 
 
 def pickups_by_zone(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Pickups per borough and zone name, busiest first."""
     t = TripTables(spark, data_folder)
     return reports.pickups_by_zone(fact_from_raw(spark, data_folder), t.zones())
 
 
 def airport_pickups(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Pickup zones sending the most clean trips to each airport."""
     t = TripTables(spark, data_folder)
     return reports.airport_pickups(fact_from_raw(spark, data_folder), t.zones())
 
 
 def outliers_by_location(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Possible-fraud trips per pickup zone id."""
     return reports.outliers_by_location(outliers_from_raw(spark, data_folder))
 
 
 def outlier_rate_by_zone(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Share of each pickup zone's valid-year trips that are possible fraud."""
     t = TripTables(spark, data_folder)
     return reports.outlier_rate_by_zone(conformed_from_raw(spark, data_folder), t.zones())
 
 
 def fraud_by_date(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Total fare of possible-fraud trips per pickup date."""
     return reports.fraud_by_date(outliers_from_raw(spark, data_folder))
 
 
@@ -232,55 +253,68 @@ def fraud_by_date(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def count_zero_distance(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Conformed trips with a distance of exactly zero."""
     return profile.count_zero_distance(conformed_from_raw(spark, data_folder))
 
 
 def count_long_trips(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Conformed trips longer than 60 miles."""
     return profile.count_long_trips(conformed_from_raw(spark, data_folder))
 
 
 def count_high_fares(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Conformed trips with a fare above 300."""
     return profile.count_high_fares(conformed_from_raw(spark, data_folder))
 
 
 def passenger_histogram(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Conformed trips per passenger count, missing counts last."""
     return profile.passenger_histogram(conformed_from_raw(spark, data_folder))
 
 
 def trips_by_year(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Conformed trips per pickup year."""
     return profile.trips_by_year(conformed_from_raw(spark, data_folder))
 
 
 def discrete_profile(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Value frequencies of nine code-like conformed columns."""
     return profile.discrete_profile(conformed_from_raw(spark, data_folder))
 
 
 def continuous_profile(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean and sample deviation of twelve conformed measures."""
     return profile.continuous_profile(conformed_from_raw(spark, data_folder))
 
 
 def distance_percentiles(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean, median and exact percentiles of conformed trip distances."""
     return profile.distance_percentiles(conformed_from_raw(spark, data_folder))
 
 
 def fare_percentiles(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean, median and exact percentiles of conformed fares."""
     return profile.fare_percentiles(conformed_from_raw(spark, data_folder))
 
 
 def trip_percentiles_approx(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Approximate distance and fare percentiles over conformed trips."""
     return profile.approx_percentiles(conformed_from_raw(spark, data_folder))
 
 
 def monthly_trip_volume(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Conformed trips per pickup year, month and feed."""
     return profile.monthly_trip_volume(conformed_from_raw(spark, data_folder))
 
 
 def repeat_histogram(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How often raw records repeat, per feed."""
     t = TripTables(spark, data_folder)
     return profile.repeat_histogram({"yellow": t.yellow(), "green": t.green()})
 
 
 def conformed_quality_summary(spark: SparkSession, data_folder: str) -> DataFrame:
+    """One row of data-quality counts over the raw and conformed trips."""
     t = TripTables(spark, data_folder)
     return profile.conformed_quality_summary(
         t.yellow(), t.green(), conformed_from_raw(spark, data_folder), t.zones()
@@ -295,6 +329,7 @@ def _prices(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def count_collisions(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Collision reports carrying an id."""
     return pricing.count_collisions(TripTables(spark, data_folder).crashes())
 
 
@@ -316,6 +351,7 @@ def pricing_view(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def pricing_checksum(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Sum of the rounded price increases."""
     return pricing.pricing_checksum(_prices(spark, data_folder))
 
 
@@ -324,22 +360,27 @@ PRICING_BOROUGH = "BRONX"
 
 
 def borough_pricing(spark: SparkSession, data_folder: str, borough: str = PRICING_BOROUGH) -> DataFrame:
+    """One borough's hourly price increases."""
     return pricing.pricing_for_borough(_prices(spark, data_folder), borough)
 
 
 def rank_price_increases(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Borough-hours by descending price increase."""
     return pricing.rank_price_increases(_prices(spark, data_folder))
 
 
 def collisions_by_borough(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Collision count and share per borough."""
     return pricing.collisions_by_borough(TripTables(spark, data_folder).crashes())
 
 
 def collisions_by_zip(spark: SparkSession, data_folder: str, borough=None, weekday=None) -> DataFrame:
+    """Collision count per ZIP code, optionally filtered."""
     return pricing.collisions_by_zip(TripTables(spark, data_folder).crashes(), borough, weekday)
 
 
 def collisions_by_hour(spark: SparkSession, data_folder: str, borough=None, weekday=None) -> DataFrame:
+    """Collision count per hour of day, optionally filtered."""
     return pricing.collisions_by_hour(TripTables(spark, data_folder).crashes(), borough, weekday)
 
 
@@ -347,29 +388,35 @@ def collisions_by_hour(spark: SparkSession, data_folder: str, borough=None, week
 
 
 def avg_rides_by_weekday_period(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Mean daily rides per day of week and time of day."""
     return dashboards.avg_rides_by_weekday_period(fact_from_raw(spark, data_folder))
 
 
 def rides_vs_collisions(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Rides and collisions side by side per borough, day of week and hour."""
     t = TripTables(spark, data_folder)
     return dashboards.rides_vs_collisions(fact_from_raw(spark, data_folder), t.zones(), t.crashes())
 
 
 def shortest_routes(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Trip count and least and mean distance and duration per route, shortest first."""
     t = TripTables(spark, data_folder)
     return dashboards.shortest_routes(fact_from_raw(spark, data_folder), t.zones())
 
 
 def route_peak_hour(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Busiest pickup hour of each route."""
     return dashboards.route_peak_hour(fact_from_raw(spark, data_folder))
 
 
 def subway_zone_overlay(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Pickups per zone and subway entrances as two labelled layers."""
     t = TripTables(spark, data_folder)
     return dashboards.subway_zone_overlay(fact_from_raw(spark, data_folder), t.zones(), t.subway())
 
 
 def airport_zone_premium(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each zone's airport-bound pickups against its borough's median."""
     t = TripTables(spark, data_folder)
     return dashboards.airport_zone_premium(fact_from_raw(spark, data_folder), t.zones())
 
