@@ -13,14 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetlake.operators.pricing import rounded_percent, with_crash_hour
 from fleetlake.streaming.trips import use_rocksdb_state
 
 
-def read_crash_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of collision reports."""
-    schema = spark.read.parquet(path).schema
+def read_crash_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """Stream the Parquet files of collision reports (schema from the files unless given)."""
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
