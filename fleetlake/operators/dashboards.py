@@ -8,7 +8,7 @@ ever see aggregated rows, and no group is collected into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_small, join_pickup_zone
@@ -158,19 +158,21 @@ def airport_zone_premium(fact: DataFrame, zones: DataFrame) -> DataFrame:
     ``airport_pickups`` sums a zone's pickups over the three airports;
     ``borough_median`` is the median of those sums over the borough's zones
     that have any; ``premium_ratio`` is their quotient. The median is an
-    exact per-borough aggregate over at most one value per zone.
+    exact window aggregate over the per-zone rows of a borough - at most one
+    row per zone name, so no window holds more than the zone lookup - which
+    avoids joining the per-zone result back to a second copy of itself.
     """
     per_zone = (
         airport_pickups(fact, zones)
         .groupBy("borough", "pickup_zone")
         .agg(F.sum("num_of_pickups").cast("bigint").alias("airport_pickups"))
     )
-    medians = per_zone.groupBy("borough").agg(F.median("airport_pickups").alias("borough_median"))
-    return per_zone.join(medians, "borough").select(
+    median = F.median("airport_pickups").over(Window.partitionBy("borough")).cast("double")
+    return per_zone.select("borough", "pickup_zone", "airport_pickups", median.alias("borough_median")).select(
         "borough",
         "pickup_zone",
         "airport_pickups",
-        F.col("borough_median").cast("double"),
+        "borough_median",
         (F.col("airport_pickups") / F.col("borough_median")).alias("premium_ratio"),
     )
 

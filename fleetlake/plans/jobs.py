@@ -449,16 +449,20 @@ def seed_dimensions(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def publish_report_views(spark: SparkSession, data_folder: str, env: str = "dev") -> DataFrame:
-    """Publish the seven reporting views for ``env``; return each view's row count."""
+    """Load ``env``'s tables, publish the seven reporting views over them, count their rows.
+
+    The views read the environment's stored fact, outlier and price tables,
+    as dashboards do, rather than recomputing the trips for each view.
+    """
     check_environment(env)
     t = TripTables(spark, data_folder)
     root = new_run_folder(spark, "views")
     namespace = _run_namespace(root)
+    fact = etl.run_trip_etl(spark, t.yellow(), t.green(), root, namespace, env)
+    outliers = spark.table(catalog.env_table(namespace, env, catalog.OUTLIER_TABLE))
     pricing_export.export_collision_pricing(spark, t.crashes(), f"{root}/export", namespace, f"{root}/warehouse")
     price_table = spark.table(f"{namespace}.{catalog.PRICE_TABLE}")
-    return views.publish_report_views(
-        spark, env, fact_from_raw(spark, data_folder), outliers_from_raw(spark, data_folder), t.zones(), price_table
-    )
+    return views.publish_report_views(spark, env, fact, outliers, t.zones(), price_table)
 
 
 # --- streaming ------------------------------------------------------------------------
