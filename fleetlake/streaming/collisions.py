@@ -55,7 +55,13 @@ def start_collision_stream(crashes: DataFrame, output: str, checkpoint: str, ava
     """Keep the price table at ``output`` current with the collision stream."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        price_table_from_counts(batch).write.mode("overwrite").parquet(output)
+        # The counts feed both the total and the rows; keep them for the one
+        # write instead of running the micro-batch twice.
+        batch.persist()
+        try:
+            price_table_from_counts(batch).write.mode("overwrite").parquet(output)
+        finally:
+            batch.unpersist()
 
     writer = (
         running_counts(crashes)
