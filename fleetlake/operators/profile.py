@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_small
-from fleetlake.plans.workspace import materialize
+from fleetlake.sources.workspace import materialize
 
 # Probabilities of the published percentile profiles, with their column suffixes.
 PROFILE_PROBABILITIES: list[tuple[float, str]] = [

@@ -17,7 +17,7 @@ from fleetlake.operators import clean as cleaning
 from fleetlake.operators import conform as conforming
 from fleetlake.operators import dashboards, joins, pricing, profile, reports
 from fleetlake.plans import etl, loads, pricing_export, views
-from fleetlake.plans.workspace import new_run_folder
+from fleetlake.sources.workspace import new_run_folder
 from fleetlake.sources import catalog, feeds
 from fleetlake.sources.catalog import check_environment
 from fleetlake.sources.tables import TripTables
