@@ -225,7 +225,8 @@ def exact_percentiles(
     x(floor h)). No rows are returned when n = 0.
 
     The values are never gathered in one place. Distinct values are counted
-    in parallel and written once to the shared folder (this runs a job); approximate quantiles of the distinct values cut them into
+    in parallel and written once to the shared folder (this runs a job);
+    approximate quantiles of the distinct values cut them into at least
     ``ranges`` value ranges of similar size; each range's prefix sums are
     computed in its own task, offset by the totals of the ranges before it.
     Each distinct value then checks which wanted ranks fall inside its run.
