@@ -472,18 +472,16 @@ def stream_conform_trips(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stream both raw feeds into the conformed layer and read it back."""
     t = TripTables(spark, data_folder)
     root = new_run_folder(spark, "stream-conform")
-    return trip_streams.stream_conform_trips(
-        spark, t.stream_path("yellow_tripdata"), t.stream_path("green_tripdata"), f"{root}/conformed", f"{root}/checkpoint"
-    )
+    yellow, green = t.stream_path("yellow_tripdata"), t.stream_path("green_tripdata")
+    return trip_streams.stream_conform_trips(spark, yellow, green, f"{root}/conformed", f"{root}/checkpoint")
 
 
 def stream_outlier_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stream both raw feeds into the outlier alerts and read them back."""
     t = TripTables(spark, data_folder)
     root = new_run_folder(spark, "stream-outliers")
-    return trip_streams.stream_outlier_alerts(
-        spark, t.stream_path("yellow_tripdata"), t.stream_path("green_tripdata"), f"{root}/outliers", f"{root}/checkpoint"
-    )
+    yellow, green = t.stream_path("yellow_tripdata"), t.stream_path("green_tripdata")
+    return trip_streams.stream_outlier_alerts(spark, yellow, green, f"{root}/outliers", f"{root}/checkpoint")
 
 
 def stream_collision_counts(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -51,7 +51,9 @@ def price_table_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def start_collision_stream(crashes: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_collision_stream(
+    crashes: DataFrame, output: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Keep the price table at ``output`` current with the collision stream."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
