@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_small, join_pickup_zone
 from fleetlake.operators.pricing import CRASH_HOUR_SQL, with_crash_hour
-from fleetlake.operators.reports import airport_pickups, filter_city_boroughs, pickups_by_zone
+from fleetlake.operators.reports import airport_pickups, filter_city_boroughs, pickup_counts_by_zone
 
 
 def avg_rides_by_weekday_period(fact: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def subway_zone_overlay(fact: DataFrame, zones: DataFrame, entrances: DataFrame)
 
     No spatial matching is made: entrances are not assigned to zones.
     """
-    pickups = pickups_by_zone(fact, zones).select(
+    pickups = pickup_counts_by_zone(fact, zones).select(
         F.lit("pickups").alias("layer"),
         "borough",
         "zone",

@@ -160,13 +160,16 @@ def rides_by_hour_borough(fact: DataFrame, zones: DataFrame, legacy: bool = Fals
     )
 
 
-def pickups_by_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """Pickups per borough and zone name, all boroughs; ids sharing a name merge."""
+def pickup_counts_by_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups per borough and zone name (unordered); ids sharing a name merge."""
     trips = join_pickup_zone(fact.select("pulocationid"), zones)
-    return (
-        trips.groupBy("borough", "zone")
-        .agg(F.count(F.lit(1)).alias("num_of_pickups"))
-        .orderBy(F.desc_nulls_last("num_of_pickups"), F.asc_nulls_last("borough"), F.asc_nulls_last("zone"))
+    return trips.groupBy("borough", "zone").agg(F.count(F.lit(1)).alias("num_of_pickups"))
+
+
+def pickups_by_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups per borough and zone name, all boroughs, busiest first."""
+    return pickup_counts_by_zone(fact, zones).orderBy(
+        F.desc_nulls_last("num_of_pickups"), F.asc_nulls_last("borough"), F.asc_nulls_last("zone")
     )
 
 
