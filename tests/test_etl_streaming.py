@@ -229,3 +229,32 @@ def test_collision_csv_with_spaced_headers_loads_by_name(spark, scratch):
     rows = sorted(spark.table("crash_ns.crash_data").collect(), key=lambda r: r["collision_id"])
     assert [str(r["collision_id"]) for r in rows] == ["4601212", "4601213"]
     assert rows[0]["crash_time"] == "7:05" and rows[1]["borough"] is None
+
+
+def test_refresh_replaces_only_the_refreshed_months(spark, scratch):
+    path = f"{scratch}/conformed"
+    old_y = yellow_df(spark, [yellow_row(pickup="2024-01-10 08:00:00"), yellow_row(pickup="2024-02-10 08:00:00")])
+    old_g = green_df(spark, [green_row(pickup="2024-02-11 08:00:00")])
+    etl.build_conformed_layer(old_y, old_g, path)
+    # The feeds are redelivered: February gains a yellow repeat and a new trip, January changes too.
+    new_y = yellow_df(spark, [yellow_row(pickup="2024-01-10 09:00:00"), yellow_row(pickup="2024-02-10 08:00:00"),
+                              yellow_row(pickup="2024-02-10 08:00:00"), yellow_row(pickup="2024-02-12 08:00:00")])
+    new_g = green_df(spark, [])
+    etl.refresh_conformed_months(new_y, new_g, path, [(2024, 2)])
+    layer = etl.read_conformed(spark, path)
+    got = sorted((r["taxi_type"], str(r["pickup_datetime"])) for r in layer.collect())
+    assert got == [
+        ("green", "2024-02-11 08:00:00"),
+        ("yellow", "2024-01-10 08:00:00"),
+        ("yellow", "2024-02-10 08:00:00"),
+        ("yellow", "2024-02-12 08:00:00"),
+    ]
+
+
+def test_conform_job_stops_before_writing_when_a_column_is_missing(spark, scratch):
+    from fleetlake.sources.feeds import MissingFeedColumns
+
+    y = yellow_df(spark, [yellow_row()]).drop("congestion_surcharge")
+    with pytest.raises(MissingFeedColumns):
+        etl.build_conformed_layer(y, green_df(spark, [green_row()]), f"{scratch}/conformed")
+    assert not os.path.exists(f"{scratch}/conformed")
