@@ -68,3 +68,12 @@ def test_sinks_round_trip(spark, sf_small, scratch):
     back = spark.read.parquet(f"{scratch}/parts")
     assert back.where("borough = 'BRONX'").count() == 1
     assert back.where("borough = 'QUEENS'").count() == crashes.where("borough = 'QUEENS'").count()
+
+
+def test_command_line_lists_every_job_and_writes_output(spark, sf_small, scratch):
+    from fleetlake.__main__ import available_jobs, main
+
+    names = available_jobs()
+    assert {"airport_pickups", "clean_trips", "stream_collision_counts", "conformed_from_raw"} <= set(names)
+    main(["count_collisions", sf_small, "--output", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").first()["collisions"] > 0
