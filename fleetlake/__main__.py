@@ -1,7 +1,7 @@
 """Run one job from the command line, e.g. with spark-submit.
 
-    spark-submit -m fleetlake airport_pickups /data/taxi --show 20
     python -m fleetlake clean_trips /data/taxi --output /data/out/clean_trips
+    spark-submit --py-files fleetlake.zip fleetlake/__main__.py airport_pickups /data/taxi
 
 Without ``--output`` the first rows are printed; with it the whole result
 is written as Parquet (replacing what is there).
