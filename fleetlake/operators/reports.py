@@ -14,7 +14,7 @@ suite checks the Spark result against it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.labels import AIRPORT_LABELS, AIRPORT_ZONE_NAMES, airport_label
@@ -103,6 +103,31 @@ def passenger_demand(fact: DataFrame) -> DataFrame:
 # --- reporting views ---------------------------------------------------------
 
 
+# Decimal type in which measure values are summed exactly for rounded means:
+# ten integer and ten fractional digits per value; a sum gets ten more digits.
+EXACT_MEAN_TYPE = "decimal(20,10)"
+
+
+def rounded_mean(column: str, digits: int) -> Column:
+    """Mean of ``column`` (NULLs ignored) rounded to ``digits`` decimals, half away from zero.
+
+    The values are summed as decimals (exact), and the rounding is done on
+    whole numbers: with X = |sum| * 10^digits and n values,
+    round(X / n) = floor((2X + n) / (2n)), where the floor is the exact
+    quotient (A - (A mod B)) / B. Halves therefore round away from zero as
+    for the true mean, not as for its nearest binary double. The decimal
+    types are kept narrow enough that no step loses scale. NULL when no
+    value is present.
+    """
+    total = F.sum(F.col(column).cast(EXACT_MEAN_TYPE))
+    n = F.count(F.col(column))
+    scaled = F.abs(total) * F.lit(10**digits).cast("decimal(3,0)")
+    a = scaled + scaled + n.cast("decimal(20,0)")
+    b = (n * 2).cast("decimal(20,0)")
+    q = (a - F.pmod(a, b)) / b
+    return F.when(n > 0, (F.signum(total) * q.cast("double")) / F.lit(float(10**digits)))
+
+
 def _ride_measure(legacy: bool):
     """Rides are counted; ``legacy`` sums vendor ids as the published dashboard did."""
     return F.sum("vendorid").cast("bigint") if legacy else F.count(F.lit(1))
@@ -133,11 +158,11 @@ def borough_trip_stats(fact: DataFrame, zones: DataFrame, legacy: bool = False)
     return (
         trips.groupBy("borough")
         .agg(
-            F.round(F.avg("passenger_count"), 1).alias("avg_passenger_count"),
-            F.round(F.avg("trip_distance"), 2).alias("avg_trip_distance"),
-            F.round(F.avg("fare_amount"), 2).alias("avg_fare_amount"),
-            F.round(F.avg("tip_amount"), 2).alias("avg_tip_amount"),
-            F.round(F.avg("total_amount"), 2).alias("avg_total_amount"),
+            rounded_mean("passenger_count", 1).alias("avg_passenger_count"),
+            rounded_mean("trip_distance", 2).alias("avg_trip_distance"),
+            rounded_mean("fare_amount", 2).alias("avg_fare_amount"),
+            rounded_mean("tip_amount", 2).alias("avg_tip_amount"),
+            rounded_mean("total_amount", 2).alias("avg_total_amount"),
             _ride_measure(legacy).alias("avg_ride_count"),
         )
         .orderBy(F.asc_nulls_last("avg_ride_count"), F.asc_nulls_last("borough"))
@@ -290,14 +315,25 @@ FROM clean_trips GROUP BY day_of_week, timeofday, pulocationid
 """
 
 
+def _rounded_mean_sql(column: str, digits: int) -> str:
+    """Exact mean rounded half away from zero, in whole-number arithmetic."""
+    unscaled = f"CAST(sum(CAST({column} AS DECIMAL(38, 10))) * 10000000000 AS HUGEINT)"
+    n = f"CAST(count({column}) AS HUGEINT)"
+    return (
+        f"CASE WHEN count({column}) > 0 THEN CAST(sign({unscaled}) * "
+        f"((abs({unscaled}) * {2 * 10**digits} + {n} * 10000000000) // ({n} * 20000000000)) AS DOUBLE) "
+        f"/ {10**digits} END"
+    )
+
+
 def _borough_trip_stats_sql(ride_measure: str) -> str:
     return f"""
 SELECT z.borough,
-       round(avg(t.passenger_count), 1) AS avg_passenger_count,
-       round(avg(t.trip_distance), 2) AS avg_trip_distance,
-       round(avg(t.fare_amount), 2) AS avg_fare_amount,
-       round(avg(t.tip_amount), 2) AS avg_tip_amount,
-       round(avg(t.total_amount), 2) AS avg_total_amount,
+       {_rounded_mean_sql("t.passenger_count", 1)} AS avg_passenger_count,
+       {_rounded_mean_sql("t.trip_distance", 2)} AS avg_trip_distance,
+       {_rounded_mean_sql("t.fare_amount", 2)} AS avg_fare_amount,
+       {_rounded_mean_sql("t.tip_amount", 2)} AS avg_tip_amount,
+       {_rounded_mean_sql("t.total_amount", 2)} AS avg_total_amount,
        CAST({ride_measure} AS BIGINT) AS avg_ride_count
 FROM clean_trips t JOIN dim_zone_lookup z ON t.pulocationid = z.locationid
 WHERE z.borough IN {CITY_BOROUGHS_SQL}

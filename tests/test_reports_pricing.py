@@ -175,3 +175,33 @@ def test_percent_rounding_matches_exact_fractions(spark):
         exact = Fraction(c * 100, t)
         want = round(exact, 2)  # Fraction rounding is exact, halves to even
         assert g == float(want), (c, t, g, want)
+
+
+def test_rounded_mean_is_exact_half_away_from_zero(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    from fractions import Fraction
+    import random
+
+    rng = random.Random(17)
+    groups = {
+        "half_up": [1.00, 1.01],  # mean 1.005 exactly, whose nearest double lies below 1.005
+        "half_down_negative": [-1.00, -1.01],
+        "one_decimal": [1.0, 2.0, 1.0, 2.0, 1.0, 2.0, 1.0, 1.0, 2.0, 1.0, 2.0, 1.0, 1.0, 2.0, 2.0, 2.0, 1.0, 2.0, 2.0, 1.0],
+        "with_null": [2.5, None, 3.5],
+        "all_null": [None, None],
+    }
+    for i in range(30):
+        groups[f"random_{i}"] = [round(rng.uniform(-20, 80), 2) for _ in range(rng.randint(1, 40))]
+    rows = [(k, v) for k, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, x double")
+    for digits in (1, 2):
+        got = {r[0]: r[1] for r in df.groupBy("g").agg(reports.rounded_mean("x", digits)).collect()}
+        for k, vs in groups.items():
+            present = [Fraction(str(v)) for v in vs if v is not None]
+            if not present:
+                assert got[k] is None
+                continue
+            mean = sum(present) / len(present)
+            exact = Decimal(mean.numerator) / Decimal(mean.denominator)
+            want = float(exact.quantize(Decimal(10) ** -digits, rounding=ROUND_HALF_UP))
+            assert got[k] == want, (k, digits, got[k], want)
