@@ -78,12 +78,11 @@ def align_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{actual[n]}`").cast(types[n]).alias(n) for n in TRIP_COLUMN_NAMES])
 
 
-def conform_feed(raw: DataFrame, spec: FeedSpec, legacy_weekend: bool = False) -> DataFrame:
-    """Deduplicate one raw feed and project it onto the conformed layout.
+def conform_feed_stepwise(raw: DataFrame, spec: FeedSpec, legacy_weekend: bool = False) -> DataFrame:
+    """``conform_feed`` written as its separate steps, for readers and custom feeds.
 
-    The steps are separate DataFrame transformations; Catalyst collapses
-    them into one projection over the deduplicated rows. Fails with
-    ``MissingFeedColumns`` if the feed lacks a required column.
+    Catalyst collapses the steps into the same single projection; building
+    the plan step by step only costs more analysis on the driver.
     """
     resolve_columns(raw, spec)
     return (
@@ -96,11 +95,21 @@ def conform_feed(raw: DataFrame, spec: FeedSpec, legacy_weekend: bool = False) -
     )
 
 
+def conform_feed(raw: DataFrame, spec: FeedSpec, legacy_weekend: bool = False) -> DataFrame:
+    """Deduplicate one raw feed and project it onto the conformed layout.
+
+    Renaming, tagging, deriving, filling and aligning (see
+    ``conform_feed_stepwise``) are one ``select`` over the deduplicated rows.
+    Fails with ``MissingFeedColumns`` if the feed lacks a required column.
+    """
+    return dedup_trips(raw).select(*conformed_columns(raw, spec, legacy_weekend))
+
+
 def conformed_columns(raw: DataFrame, spec: FeedSpec, legacy_weekend: bool = False) -> list[Column]:
     """The 32 conformed column expressions of one feed over its raw columns.
 
-    Used where the projection has to be applied to an existing plan, such as
-    after a streaming deduplication.
+    The same projection serves the batch job and the streaming job, which
+    applies it after its own stateful deduplication.
     """
     actual = resolve_columns(raw, spec)
     types = {f.name: f.dataType for f in TRIP_SCHEMA.fields}

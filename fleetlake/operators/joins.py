@@ -28,6 +28,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_each_if_small(dfs: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """``broadcast_if_small`` for several lookups, checked together in one job."""
+    batch = [df for df in dfs if not df.isStreaming]
+    if not batch:
+        return list(dfs)
+    probes = [df.limit(max_rows + 1).select(F.lit(i).alias("lookup")) for i, df in enumerate(dfs)]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    sizes = {r["lookup"]: r["rows"] for r in union.groupBy("lookup").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    return [F.broadcast(df) if sizes.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+
+
 def join_pickup_zone(trips: DataFrame, zones: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """Add ``borough`` and ``zone`` of the pickup zone (``pulocationid = locationid``).
 
@@ -60,15 +73,20 @@ def decode_trip_codes(
         ("store_and_fwd_flag", store_fwd_flags, "y_n", "s", "store_and_fwd_label"),
     ]
     out = trips.select(*TRIP_COLUMN_NAMES)
+    prepared = []
     for code_col, dim, key, label, alias in lookups:
         k = f"__key_{alias}"
         d = dim.select(F.col(key).alias(k), F.col(label).alias(alias))
         if code_col != "store_and_fwd_flag":
             d = d.withColumn(k, F.col(k).cast("double"))
+        prepared.append(d)
+    for (code_col, _, _, _, alias), d in zip(lookups, broadcast_each_if_small(prepared)):
+        k = f"__key_{alias}"
+        if code_col != "store_and_fwd_flag":
             cond = F.col(code_col).cast("double") == F.col(k)
         else:
             cond = F.col(code_col) == F.col(k)
-        out = out.join(broadcast_if_small(d), cond, "left").drop(k)
+        out = out.join(d, cond, "left").drop(k)
     return out
 
 

@@ -138,3 +138,16 @@ def test_repeated_conformed_rows_stay_repeated(spark):
     assert clean_trips(doubled).count() == 2
     assert possible_fraud(doubled.withColumn("fare_amount", F.lit(400.0))).count() == 2
     assert clean_trips(doubled).columns == TRIP_COLUMN_NAMES
+
+
+def test_stepwise_conform_equals_single_projection(spark, sf_small):
+    from fleetlake.operators.conform import conform_feed, conform_feed_stepwise
+    from fleetlake.sources.feeds import GREEN
+    from fleetlake.sources.tables import TripTables
+
+    t = TripTables(spark, sf_small)
+    for raw, spec in ((t.yellow(), YELLOW), (t.green(), GREEN)):
+        a = conform_feed(raw, spec)
+        b = conform_feed_stepwise(raw, spec)
+        assert a.dtypes == b.dtypes
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
