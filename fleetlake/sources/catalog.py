@@ -231,6 +231,15 @@ def full_refresh(df: DataFrame, table: str) -> None:
     ordered.write.insertInto(table, overwrite=True)
 
 
+def refresh_environment_table(df: DataFrame, namespace: str, env: str, base: str) -> None:
+    """Empty and reload ``base`` of environment ``env`` ('dev' or 'prod'; others refused).
+
+    Columns are matched by name, case ignored; the other environment's table
+    is not touched.
+    """
+    full_refresh(df, env_table(namespace, check_environment(env), base))
+
+
 def point_table_at(spark: SparkSession, table: str, path: str) -> None:
     """Make the external ``table`` read the dataset at ``path`` (a metadata change).
 

@@ -258,3 +258,16 @@ def test_conform_job_stops_before_writing_when_a_column_is_missing(spark, scratc
     with pytest.raises(MissingFeedColumns):
         etl.build_conformed_layer(y, green_df(spark, [green_row()]), f"{scratch}/conformed")
     assert not os.path.exists(f"{scratch}/conformed")
+
+
+def test_environment_table_refresh_matches_names_and_refuses_others(spark, scratch):
+    from fleetlake.sources.catalog import create_tables, refresh_environment_table
+
+    create_tables(spark, "env_ns", f"{scratch}/wh")
+    conformed = conform_trip_feeds(yellow_df(spark, [yellow_row()]), green_df(spark, []))
+    shouting = conformed.toDF(*[c.upper() for c in conformed.columns])
+    refresh_environment_table(shouting, "env_ns", "dev", "fact_green_yellow")
+    assert spark.table("env_ns.dev_fact_green_yellow").count() == 1
+    assert spark.table("env_ns.fact_green_yellow").count() == 0
+    with pytest.raises(ValueError):
+        refresh_environment_table(conformed, "env_ns", "qa", "fact_green_yellow")
