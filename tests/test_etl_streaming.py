@@ -21,7 +21,10 @@ from tests.rows import green_df, green_row, yellow_df, yellow_row
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.select(*df.columns).collect())
+    def key(row):
+        return tuple((v is not None, v if v is not None else 0) for v in row)
+
+    return sorted((tuple(r) for r in df.select(*df.columns).collect()), key=key)
 
 
 def test_full_refresh_environments(spark, sf_small, scratch):
@@ -271,3 +274,22 @@ def test_environment_table_refresh_matches_names_and_refuses_others(spark, scrat
     assert spark.table("env_ns.fact_green_yellow").count() == 0
     with pytest.raises(ValueError):
         refresh_environment_table(conformed, "env_ns", "qa", "fact_green_yellow")
+
+
+def test_stream_with_copies_collapsed_per_task_equals_batch(spark, scratch):
+    rows = [yellow_row(pu=100 + i % 5, distance=float(i % 4)) for i in range(20)]
+    hot = yellow_row(pu=237, passengers=None, fare=None)
+    y_rows = rows + [hot] * 300 + rows[:3]
+    y, g = yellow_df(spark, y_rows), green_df(spark, [green_row(), green_row()])
+    y_files = _split_into_files(y, f"{scratch}/src/y", 3)
+    g_files = _split_into_files(g, f"{scratch}/src/g", 1)
+    ly, lg = f"{scratch}/land/y", f"{scratch}/land/g"
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for upto in (1, 3):
+        _land(y_files, ly, upto)
+        _land(g_files, lg, 1)
+        ys = spark.readStream.schema(y.schema).parquet(ly)
+        gs = spark.readStream.schema(g.schema).parquet(lg)
+        trip_streams.start_conform_stream(ys, gs, out, ckpt, collapse_copies=True).awaitTermination()
+    batch = conform_trip_feeds(y, g)
+    assert _rows(trip_streams.read_layer(spark, out)) == _rows(batch.select(*TRIP_COLUMN_NAMES))
