@@ -84,6 +84,34 @@ def possible_fraud(conformed: DataFrame) -> DataFrame:
     return outlier_report(filter_valid_years(conformed)).select(*TRIP_COLUMN_NAMES)
 
 
+def tag_fact_and_outliers(conformed: DataFrame) -> DataFrame:
+    """Fact and outlier rows of valid-year trips in one pass, told apart by ``kind``.
+
+    Each conformed trip yields a ``kind = 'fact'`` row (cleaned and imputed,
+    as ``clean_trips``) when it is kept, and a ``kind = 'outlier'`` row (as
+    is, as ``possible_fraud``) when it is possible fraud; a trip can yield
+    both or neither. Writing this once, partitioned by ``kind``, produces
+    both layers from a single read of the conformed trips; the imputation
+    mean is a conditional aggregate over the same trips.
+    """
+    valid = filter_valid_years(conformed)
+    d = F.col("trip_distance")
+    kept = F.coalesce(d < DISTANCE_LIMIT, F.lit(False))
+    mean = valid.agg(F.avg(F.when(kept & (d != 0), d))).scalar()
+    p = F.col("passenger_count")
+    cleaned = {
+        "trip_distance": F.when(d == 0, mean).otherwise(d),
+        "passenger_count": F.when((p == 0) | p.isNull(), F.lit(1.0)).otherwise(p),
+    }
+    fact_fields = [cleaned.get(c, F.col(c)).alias(c) for c in TRIP_COLUMN_NAMES]
+    outlier_fields = [F.col(c).alias(c) for c in TRIP_COLUMN_NAMES]
+    both = F.array(
+        F.struct(F.lit("fact").alias("kind"), kept.alias("keep"), *fact_fields),
+        F.struct(F.lit("outlier").alias("kind"), outlier_condition().alias("keep"), *outlier_fields),
+    )
+    return valid.select(F.inline(both)).where(F.col("keep")).drop("keep")
+
+
 def split_trips(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(fact, outliers)``: the two lazy branches over the same conformed trips."""
     return clean_trips(conformed), possible_fraud(conformed)

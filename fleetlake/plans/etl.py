@@ -27,8 +27,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fleetlake.operators.clean import filter_valid_years, split_trips
+from fleetlake.operators.clean import filter_valid_years, tag_fact_and_outliers
 from fleetlake.operators.conform import conform_trip_feeds
 from fleetlake.schemas import CONFORMED_PARTITIONS, TRIP_COLUMN_NAMES, TRIP_SCHEMA
 from fleetlake.sources.catalog import (
@@ -40,7 +41,7 @@ from fleetlake.sources.catalog import (
     point_table_at,
 )
 from fleetlake.sources.feeds import GREEN, YELLOW, FeedSpec, assert_feeds_usable, resolve_columns
-from fleetlake.sources.sinks import replace_partitions, write_flat, write_partitioned
+from fleetlake.sources.sinks import replace_partitions, write_flat, write_partitioned, write_split
 from fleetlake.sources.tables import scan_partitioned
 
 
@@ -61,11 +62,11 @@ class TripLayers:
 
     @property
     def fact(self) -> str:
-        return f"{self.transformed}/fact"
+        return f"{self.transformed}/kind=fact"
 
     @property
     def outliers(self) -> str:
-        return f"{self.transformed}/outliers"
+        return f"{self.transformed}/kind=outlier"
 
 
 def build_conformed_layer(yellow_raw: DataFrame, green_raw: DataFrame, path: str) -> None:
@@ -103,10 +104,21 @@ def scan_conformed_valid_years(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_transformed_layers(spark: SparkSession, layers: TripLayers) -> None:
-    """Clean the conformed layer into the fact and outlier layers (both replaced)."""
-    fact, outliers = split_trips(scan_conformed_valid_years(spark, layers.conformed))
-    write_flat(fact, layers.fact)
-    write_flat(outliers, layers.outliers)
+    """Clean the conformed layer into the fact and outlier layers (both replaced).
+
+    Both layers come from one read of the conformed layer: the tagged rows
+    are written once, partitioned by ``kind``, so each layer is one folder
+    (``kind=fact``, ``kind=outlier``) whose files hold the 32 trip columns.
+    A layer without rows is written as an empty dataset so that it can
+    still be read.
+    """
+    tagged = tag_fact_and_outliers(scan_conformed_valid_years(spark, layers.conformed))
+    write_split(tagged, layers.transformed, "kind", 2)
+    tagged_schema = T.StructType(TRIP_SCHEMA.fields + [T.StructField("kind", T.StringType())])
+    written = spark.read.schema(tagged_schema).parquet(layers.transformed)
+    for kind, path in (("fact", layers.fact), ("outlier", layers.outliers)):
+        if written.where(F.col("kind") == kind).limit(1).count() == 0:
+            write_flat(spark.createDataFrame([], TRIP_SCHEMA), path)
 
 
 def run_trip_etl(

@@ -11,9 +11,10 @@ execution rather than left to one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -41,6 +42,32 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     )
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the duration of a block, then restore the previous values."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def write_split(df: DataFrame, path: str, by: str, values: int) -> None:
+    """Replace the dataset at ``path``, partitioned by ``by`` with at most ``values`` values.
+
+    Each task keeps one open file per value instead of sorting its rows by
+    ``by`` first, which is the right trade for a handful of values.
+    """
+    with session_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(values)}):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(path)
+
+
 def write_flat(df: DataFrame, path: str) -> None:
     """Replace the unpartitioned dataset at ``path``; every column stays in the files."""
     df.write.mode("overwrite").parquet(path)

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators.clean import possible_fraud
+from fleetlake.operators.clean import clean_trips, possible_fraud
 from fleetlake.operators.conform import conform_trip_feeds
 from fleetlake.plans import etl
 from fleetlake.plans.pricing_export import export_collision_pricing, read_price_csv
@@ -35,7 +35,7 @@ def test_full_refresh_environments(spark, sf_small, scratch):
     first = _rows(dev)
     assert spark.table(env_table("etl_ns", "prod", FACT_TABLE)).count() == 0
     assert not os.path.exists(f"{scratch}/prod")
-    expected = _rows(etl.split_trips(conform_trip_feeds(t.yellow(), t.green()))[0])
+    expected = _rows(clean_trips(conform_trip_feeds(t.yellow(), t.green())))
     assert len(first) == len(expected)
     location = spark.sql("DESCRIBE TABLE EXTENDED etl_ns.dev_fact_green_yellow").where("col_name = 'Location'")
     again = _rows(etl.run_trip_etl(spark, t.yellow(), t.green(), scratch, "etl_ns", "dev"))
@@ -293,3 +293,16 @@ def test_stream_with_copies_collapsed_per_task_equals_batch(spark, scratch):
         trip_streams.start_conform_stream(ys, gs, out, ckpt, collapse_copies=True).awaitTermination()
     batch = conform_trip_feeds(y, g)
     assert _rows(trip_streams.read_layer(spark, out)) == _rows(batch.select(*TRIP_COLUMN_NAMES))
+
+
+def test_transformed_layers_from_one_pass_and_empty_outliers(spark, scratch):
+    rows = [yellow_row(distance=d, pu=100 + i) for i, d in enumerate([0.0, 2.0, 4.0])]
+    conformed_in = yellow_df(spark, rows)
+    layers = etl.TripLayers(f"{scratch}/env", run="r1")
+    etl.build_conformed_layer(conformed_in, green_df(spark, []), layers.conformed)
+    etl.build_transformed_layers(spark, layers)
+    fact = spark.read.parquet(layers.fact)
+    outliers = spark.read.parquet(layers.outliers)
+    assert fact.columns == TRIP_COLUMN_NAMES and outliers.columns == TRIP_COLUMN_NAMES
+    assert sorted(r["trip_distance"] for r in fact.collect()) == [2.0, 3.0, 4.0]
+    assert outliers.count() == 0
