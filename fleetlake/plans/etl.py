@@ -115,9 +115,10 @@ def build_transformed_layers(spark: SparkSession, layers: TripLayers) -> None:
     tagged = tag_fact_and_outliers(scan_conformed_valid_years(spark, layers.conformed))
     write_split(tagged, layers.transformed, "kind", 2)
     tagged_schema = T.StructType(TRIP_SCHEMA.fields + [T.StructField("kind", T.StringType())])
-    written = spark.read.schema(tagged_schema).parquet(layers.transformed)
+    # The written files are listed, not read: a kind without files has no rows.
+    files = spark.read.schema(tagged_schema).parquet(layers.transformed).inputFiles()
     for kind, path in (("fact", layers.fact), ("outlier", layers.outliers)):
-        if written.where(F.col("kind") == kind).limit(1).count() == 0:
+        if not any(f"/kind={kind}/" in f for f in files):
             write_flat(spark.createDataFrame([], TRIP_SCHEMA), path)
 
 
