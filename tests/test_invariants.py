@@ -77,3 +77,18 @@ def test_command_line_lists_every_job_and_writes_output(spark, sf_small, scratch
     assert {"airport_pickups", "clean_trips", "stream_collision_counts", "conformed_from_raw"} <= set(names)
     main(["count_collisions", sf_small, "--output", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").first()["collisions"] > 0
+
+
+def test_session_settings_are_restored(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    with sinks.session_settings(spark, {key: "2"}):
+        assert spark.conf.get(key) == "2"
+    assert spark.conf.get(key, None) == before
+
+
+def test_write_split_makes_one_folder_per_value(spark, scratch):
+    df = spark.range(50).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 'a' ELSE 'b' END AS kind")
+    sinks.write_split(df, f"{scratch}/split", "kind", 2)
+    assert spark.read.parquet(f"{scratch}/split/kind=a").count() == 17
+    assert spark.read.parquet(f"{scratch}/split/kind=b").count() == 33
