@@ -62,11 +62,11 @@ class GradeModel:
         return _sigmoid(self.weights[text_features(text, self.bits)].sum() - self.thresholds)
 
 
-def fit_grades(features: list[np.ndarray], grades: np.ndarray, bits: int, steps: int = 300, rate: float = 0.3, sparsity: float = 5.0, balance: float = 0.5) -> GradeModel:
+def fit_grades(features: list[np.ndarray], grades: np.ndarray, bits: int, steps: int = 300, rate: float = 0.3, sparsity: float = 0.03, balance: float = 0.5) -> GradeModel:
     """Fit weights and thresholds by proximal gradient steps on the whole sample.
 
-    ``sparsity`` is the L1 penalty that sets the weights of uninformative
-    words to zero. ``balance`` gives each grade a total weight in the loss
+    ``sparsity`` times the root of the sample's size is the L1 penalty that
+    sets the weights of uninformative words to zero. ``balance`` gives each grade a total weight in the loss
     between its number of rows (0) and the same for all (1).
     """
     levels = int(grades.max(initial=0)) if len(grades) else 0
@@ -89,7 +89,7 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, bits: int, steps:
         slope += gradient**2
         pace = rate / np.sqrt(slope)
         weights -= pace * gradient
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - pace * sparsity, 0)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - pace * sparsity * len(grades) ** 0.5, 0)
         gradient_t = -error.sum(0)
         slope_t += gradient_t**2
         thresholds = np.maximum.accumulate(thresholds - rate * gradient_t / np.sqrt(slope_t))
