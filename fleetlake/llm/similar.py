@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +35,12 @@ _SETS = pa.schema(
         ("common", pa.list_(pa.struct([("shingle", pa.int64()), ("sets", pa.int32())]))),
     ]
 )
-SLICE_SCHEMA = "slice long, set_key long"
+SLICE_SCHEMA = "slice long, set_key long, spare int"
+_SLICE_COLUMNS = ["slice", "set_key", "spare"]
+#: ``spare`` of a slice by which a set is to be compared with any other.
+ALWAYS = 1 << 29
 SKETCH_SCHEMA = "set_key long, n long, bits binary, shingles binary"
-STAR_ROUNDS = 4
+STAR_ROUNDS = 2
 
 
 def shingle_sets(data: np.ndarray, begins: np.ndarray, length: int) -> Iterator[np.ndarray]:
@@ -62,7 +66,7 @@ def _describe(length: int):
                 keys.append(set_key(shingles))
                 distinct[keys[-1]] = shingles
             found, counts = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
-            often = counts >= 3
+            often = counts >= 2
             common = [{"shingle": s, "sets": c} for s, c in zip(found[often].view(np.int64).tolist(), counts[often].tolist(), strict=True)]
             lists = pa.array([common] + [None] * (batch.num_rows - 1), _SETS.field("common").type)
             yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists], schema=_SETS)
@@ -70,62 +74,76 @@ def _describe(length: int):
     return describe
 
 
-def sketch_slices(shingles: np.ndarray, similarity: float, common: np.ndarray) -> np.ndarray:
-    """Keys of which any two similar sets share at least one.
+def sketch_slices(shingles: np.ndarray, similarity: float, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which any two similar sets share at least one, and what each key has to spare.
 
     Sets are compared within size bands; one near the lower end of its band
     also joins the band below. Of its non-empty slices a set needs as many as
     may differ, and one more. All sets choose by the same order, in which
     slices of only common shingles come last.
+
+    Sets that meet only in such common slices share no rare one, so every
+    single rare shingle of either is a difference. ``spare`` is a set's part
+    of the differences that two similar sets may have, less its own; the two
+    need no comparison when theirs add up to less than 0.
     """
     n = len(shingles)
     if not n:
-        return shingles
+        return shingles, np.zeros(0, np.int32)
     may_differ = int(n * (1 - similarity) / similarity + 1e-9)
     band = (n.bit_length() - 1) // 2
-    keys = []
+    keys, spares = [], []
     for b in [band, band - 1] if band and n * similarity < 4**band else [band]:
         hashes, salt = shingles, 0
         while True:
-            at = hashes >> np.uint64(64 - (2 * b + 3))
+            at = hashes >> np.uint64(64 - (2 * b + 5))
             starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
             parity = np.bitwise_xor.reduceat(mix(hashes), starts)
             key = mix(parity + at[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b * 64 + salt))
             if len(key) > may_differ:
                 break
             keys.append(key)  # too few slices to be sure of a shared one: hash anew as well
+            spares.append(np.full(len(key), ALWAYS, np.int32))
             salt += 1
             hashes = np.sort(mix(shingles + np.uint64(salt)))
-        if len(common) and len(key) > may_differ + 1 and not salt:
+        spare = np.full(len(key), ALWAYS, np.int32)
+        order = np.argsort(key)
+        if len(common) and not salt:
             place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
             rare = np.logical_or.reduceat(common[place] != hashes, starts)
-            key = key[np.lexsort((key, ~rare))]
-        else:
-            key = np.sort(key)
-        keys.append(key[: may_differ + 1])
-    return np.concatenate(keys)
+            single = np.diff(np.append(starts, n)) == 1
+            spare[~rare] = int(np.floor(n * (1 - similarity) / (1 + similarity) - np.count_nonzero(rare & single))) + 1
+            order = np.lexsort((key, ~rare))
+        keys.append(key[order[: may_differ + 1]])
+        spares.append(spare[order[: may_differ + 1]])
+    return np.concatenate(keys), np.concatenate(spares)
 
 
 def _slices(length: int, similarity: float, common: np.ndarray):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            keys: dict[int, np.ndarray] = {}
+            keys: dict[int, tuple[np.ndarray, np.ndarray]] = {}
             for shingles in shingle_sets(*utf8(batch.column(1)), length):
                 if len(shingles) and (key := set_key(shingles)) not in keys:  # copies in the slice count once
                     keys[key] = sketch_slices(shingles, similarity, common)
             if keys:
-                owners = np.repeat(np.fromiter(keys, np.int64, len(keys)), [len(k) for k in keys.values()])
-                yield pa.record_batch([pa.array(np.concatenate(list(keys.values())).view(np.int64)), pa.array(owners)], names=["slice", "set_key"])
+                owners = np.repeat(np.fromiter(keys, np.int64, len(keys)), [len(k) for k, _ in keys.values()])
+                found, spare = (np.concatenate(parts) for parts in zip(*keys.values(), strict=True))
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(owners), pa.array(spare)], names=_SLICE_COLUMNS)
 
     return emit
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows next to another set's row with the same slice; input sorted by slice and set."""
-    last = np.zeros((2, 0), np.int64)
+    last = np.zeros((3, 0), np.int64)
     met_before = False
+
+    def out(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(rows[0]), pa.array(rows[1]), pa.array(rows[2].astype(np.int32))], names=_SLICE_COLUMNS)
+
     for batch in batches:
-        rows = np.concatenate([last, np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])], axis=1)
+        rows = np.concatenate([last, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
         if not rows.shape[1]:
             continue
         meets = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1])
@@ -133,15 +151,15 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep[1:] |= meets
         keep[0] |= met_before
         met_before = bool(keep[-1])
-        yield pa.record_batch([pa.array(rows[0, :-1][keep[:-1]]), pa.array(rows[1, :-1][keep[:-1]])], names=["slice", "set_key"])
+        yield out(rows[:, :-1][:, keep[:-1]])
         last = rows[:, -1:]
     if met_before:
-        yield pa.record_batch([pa.array(last[0]), pa.array(last[1])], names=["slice", "set_key"])
+        yield out(last)
 
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
     """One bit for each remainder of the hashes: whether an odd number of shingles has it."""
-    bits = 1 << max(6, (2 * len(shingles)).bit_length())
+    bits = 1 << max(6, (4 * len(shingles)).bit_length())
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
@@ -162,68 +180,126 @@ def _sketches(length: int):
     return sketches
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (node, other) of sets that are similar."""
+def _sizes_allow(n: str, other_n: str, similarity: float) -> F.Column:
+    return F.least(n, other_n) >= similarity * F.greatest(n, other_n) - 1e-9
+
+
+def _near(similarity: float):
+    """Pairs of one slice's sets that their sizes and sketches allow to be similar; input sorted by slice.
+
+    Pairs that fail are never written down, however many sets share a slice.
+    """
     most_apart = (1 - similarity) / (1 + similarity)
 
-    def near(n: int, bits: bytes, other_n: int, other_bits: bytes) -> bool:
-        return hamming(bits, other_bits) <= most_apart * (n + other_n) + 1e-9
+    def of_slice(sets: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        sets = sets.sort_values("n")
+        shortest = sets["bits"].map(len).min()
+        sketches = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, shortest // 8), axis=0) for b in sets["bits"]])
+        keys, n, component, spare = (sets[c].to_numpy() for c in ("set_key", "n", "component", "spare"))
+        ends = np.searchsorted(n, n / similarity + 1e-9, "right")
+        for i in range(len(keys)):
+            to = slice(i + 1, ends[i])
+            apart = np.bitwise_count(sketches[to] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            near = (apart <= most_apart * (n[i] + n[to]) + 1e-9) & (component[to] != component[i]) & (spare[to] + spare[i] >= 0)
+            if near.any():
+                others = keys[to][near]
+                yield np.minimum(others, keys[i]), np.maximum(others, keys[i])
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pd.DataFrame] = []
+
+        def pairs(sets: pd.DataFrame) -> pa.RecordBatch:
+            found = [p for _, one in sets.groupby("slice", sort=False) if one["component"].nunique() > 1 for p in of_slice(one)]
+            both = np.unique(np.concatenate([np.stack(p) for p in found], axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+            return pa.record_batch([pa.array(both[0]), pa.array(both[1])], names=["node", "other"])
+
+        for batch in batches:
+            sets = batch.to_pandas()
+            if sets.empty:
+                continue
+            held.append(sets)
+            open_slice = sets["slice"].iloc[-1]
+            if sets["slice"].iloc[0] != open_slice:
+                together = pd.concat(held)
+                yield pairs(together[together["slice"] != open_slice])
+                held = [sets[sets["slice"] == open_slice]]
+        if held:
+            yield pairs(pd.concat(held))
+
+    return near
+
+
+def _verified(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (node, other) whose whole sets are similar."""
 
     def similar(shingles: bytes, other_shingles: bytes) -> bool:
         a, b = np.frombuffer(shingles, np.uint64), np.frombuffer(other_shingles, np.uint64)
         shared = len(np.intersect1d(a, b, assume_unique=True))
         return shared >= similarity * (len(a) + len(b) - shared) - 1e-9
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return sketches.select(F.col("set_key").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+    def side(name: str) -> DataFrame:
+        return sketches.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_shingles"))
 
-    sized = pairs.join(side("node", "n", "bits"), "node").join(side("other", "n", "bits"), "other")
-    sized = sized.where(F.least("node_n", "other_n") >= similarity * F.greatest("node_n", "other_n") - 1e-9)
-    close = materialize(sized.where(F.udf(near, "boolean", useArrow=True)("node_n", "node_bits", "other_n", "other_bits")).select("node", "other"), "close-pairs")
-    whole = close.join(side("node", "shingles"), "node").join(side("other", "shingles"), "other")
+    whole = pairs.join(side("node"), "node").join(side("other"), "other")
     return whole.where(F.udf(similar, "boolean", useArrow=True)("node_shingles", "other_shingles")).select("node", "other")
 
 
+def _close(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (node, other) whose sketches are close enough."""
+    most_apart = (1 - similarity) / (1 + similarity)
+
+    def close(n: int, bits: bytes, other_n: int, other_bits: bytes) -> bool:
+        return hamming(bits, other_bits) <= most_apart * (n + other_n) + 1e-9
+
+    def side(name: str) -> DataFrame:
+        return sketches.select(F.col("set_key").alias(name), F.col("n").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits"))
+
+    near = F.udf(close, "boolean", useArrow=True)("node_n", "node_bits", "other_n", "other_bits")
+    return pairs.join(side("node"), "node").join(side("other"), "other").where(near).select("node", "other")
+
+
 def _linked(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame | None:
     """Components of the sets that share slices (slice, set_key), or None without any link.
 
-    A slice's sets are first compared with one of them, which joins large
-    groups of near copies by a number of comparisons in proportion to their
-    size. What is then still apart is compared pair by pair.
+    A slice's sets are first compared with the one that has most to spare,
+    which joins large groups of near copies by a number of comparisons in
+    proportion to their size. What is then still apart is compared by sketch,
+    pair by pair, in the task that has the slice.
     """
     components = None
     members = members.withColumn("component", F.col("set_key"))
     for round_ in range(STAR_ROUNDS + 1):
         per_slice = members.groupBy("slice").agg(
-            F.min(F.struct("set_key", "component")).alias("pivot"), F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high")
+            F.max(F.struct("spare", "set_key", "component", "n")).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
         )
-        members = materialize(members.join(per_slice.where("low != high"), "slice").select("slice", "set_key", "component", "pivot", "sets"), "open-slices")
-        rows, pairs_left = members.agg(F.count("*"), F.sum((F.col("sets") - 1) / 2)).first()
+        members = members.join(per_slice.where("low != high AND pivot.spare >= 0"), "slice").where("spare + pivot.spare >= 0")
+        members = materialize(members.select("slice", "set_key", "spare", "n", "component", "pivot"), "open-slices")
+        rows, pairs_left = members.groupBy("slice").agg(F.count("*").alias("n")).agg(F.sum("n"), F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()
         if not rows:
             break
         last = round_ == STAR_ROUNDS or pairs_left <= 4 * rows
         if last:
-            other = members.select("slice", F.col("set_key").alias("other"), F.col("component").alias("other_component"))
-            pairs = members.join(other, "slice").where("set_key < other AND component != other_component")
+            sketched = members.select("slice", "set_key", "component", "spare").join(sketches.select("set_key", "n", "bits"), "set_key")
+            pairs = sketched.repartition("slice").sortWithinPartitions("slice").mapInArrow(_near(similarity), "node long, other long").distinct()
         else:
-            pairs = members.where("component != pivot.component").withColumn("other", F.col("pivot.set_key"))
-        pairs = pairs.select(F.col("set_key").alias("node"), "other").distinct()
-        links = _verified(pairs, sketches, similarity)
+            starred = members.where("component != pivot.component").where(_sizes_allow("n", "pivot.n", similarity))
+            pairs = _close(starred.select(F.col("set_key").alias("node"), F.col("pivot.set_key").alias("other")).distinct(), sketches, similarity)
+        links = materialize(_verified(materialize(pairs, "close-pairs"), sketches, similarity), "links")
         known = components.select("node", F.col("component").alias("other")) if components is not None else links.limit(0)
         components = materialize(connected_components(links.unionByName(known)), "set-components")
         if last:
             break
         members = (
             members.where("set_key != pivot.set_key")
-            .select("slice", "set_key")
+            .select("slice", "set_key", "spare", "n")
             .join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
-            .select("slice", "set_key", F.coalesce("component", "set_key").alias("component"))
+            .select("slice", "set_key", "spare", "n", F.coalesce("component", "set_key").alias("component"))
         )
     return components
 
 
 def near_duplicate_groups(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 5, similarity: float = 0.75, most_common: int = 100_000
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 5, similarity: float = 0.75, most_common: int = 1_000_000
 ) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -249,10 +325,10 @@ def near_duplicate_groups(
     met = materialize(found.repartition("slice").sortWithinPartitions("slice", "set_key").mapInArrow(_met, SLICE_SCHEMA).distinct(), "shared-slices")
 
     filled = sets.where("n_shingles > 0")
-    classes = materialize(filled.groupBy("set_key").agg(F.min("doc_id").alias("least_doc"), F.min("row_key").alias("row_key")), "set-classes")
+    classes = materialize(filled.groupBy("set_key").agg(F.min("doc_id").alias("least_doc"), F.min("row_key").alias("row_key"), F.max("n_shingles").alias("n")), "set-classes")
     wanted = met.select("set_key").distinct().join(classes, "set_key").select("set_key", "row_key")
     sketches = materialize(texts.join(wanted, "row_key").select("set_key", "text").mapInArrow(_sketches(length), SKETCH_SCHEMA).dropDuplicates(["set_key"]), "set-sketches")
-    components = _linked(met, sketches, similarity)
+    components = _linked(met.join(classes.select("set_key", "n"), "set_key"), sketches, similarity)
     if components is not None:
         linked = classes.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
         least = linked.groupBy("component").agg(F.min("least_doc").alias("component_id"))

@@ -76,7 +76,9 @@ def test_similar_sets_always_share_a_slice():
         a, b = np.sort(a), np.sort(b)
         common = np.sort(universe[: size // 2])
         for frequent in (none, common):
-            assert len(np.intersect1d(sketch_slices(a, 0.75, frequent), sketch_slices(b, 0.75, frequent)))
+            (keys, spare), (other_keys, other_spare) = sketch_slices(a, 0.75, frequent), sketch_slices(b, 0.75, frequent)
+            _, i, j = np.intersect1d(keys, other_keys, return_indices=True)
+            assert (spare[i] + other_spare[j] >= 0).any()
         assert hamming(bit_sketch(a), bit_sketch(b)) <= len(a) + len(b) - 2 * shared
 
 
