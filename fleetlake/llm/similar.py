@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +40,8 @@ _SLICE_COLUMNS = ["slice", "set_key", "spare"]
 ALWAYS = 1 << 29
 SKETCH_SCHEMA = "set_key long, n long, bits binary, shingles binary"
 STAR_ROUNDS = 2
+#: Sketches have two to the power of this many bits at least.
+SKETCH_BITS = 11
 
 
 def shingle_sets(data: np.ndarray, begins: np.ndarray, length: int) -> Iterator[np.ndarray]:
@@ -159,7 +160,7 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
     """One bit for each remainder of the hashes: whether an odd number of shingles has it."""
-    bits = 1 << max(6, (4 * len(shingles)).bit_length())
+    bits = 1 << max(SKETCH_BITS, (4 * len(shingles)).bit_length())
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
@@ -184,47 +185,51 @@ def _sizes_allow(n: str, other_n: str, similarity: float) -> F.Column:
     return F.least(n, other_n) >= similarity * F.greatest(n, other_n) - 1e-9
 
 
-def _near(similarity: float):
-    """Pairs of one slice's sets that their sizes and sketches allow to be similar; input sorted by slice.
+def near_pairs(sets: pa.Table, similarity: float) -> np.ndarray:
+    """Pairs of sets with a slice in common that sizes and sketches allow to be similar; rows sorted by slice.
 
-    Pairs that fail are never written down, however many sets share a slice.
+    Each row is held against the one k places further on, for all rows at
+    once and for every k that slices are long enough for.
     """
     most_apart = (1 - similarity) / (1 + similarity)
+    slice_, keys, component, spare, n = (sets.column(c).to_numpy() for c in ("slice", "set_key", "component", "spare", "n"))
+    bits = sets.column("bits").to_pylist()
+    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, (1 << SKETCH_BITS) // 64), axis=0) for b in bits])
+    found = [np.zeros((2, 0), np.int64)]
+    for k in range(1, len(keys)):
+        i = np.flatnonzero(slice_[k:] == slice_[:-k])
+        if not len(i):
+            break
+        j = i + k
+        allowed = (component[i] != component[j]) & (spare[i] + spare[j] >= 0)
+        allowed &= np.minimum(n[i], n[j]) >= similarity * np.maximum(n[i], n[j]) - 1e-9
+        i, j = i[allowed], j[allowed]
+        near = np.bitwise_count(folded[i] ^ folded[j]).sum(axis=1, dtype=np.int64) <= most_apart * (n[i] + n[j]) + 1e-9
+        pairs = np.stack([keys[i[near]], keys[j[near]]])
+        found.append(np.sort(pairs, axis=0))
+    return np.unique(np.concatenate(found, axis=1), axis=1)
 
-    def of_slice(sets: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        sets = sets.sort_values("n")
-        shortest = sets["bits"].map(len).min()
-        sketches = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, shortest // 8), axis=0) for b in sets["bits"]])
-        keys, n, component, spare = (sets[c].to_numpy() for c in ("set_key", "n", "component", "spare"))
-        ends = np.searchsorted(n, n / similarity + 1e-9, "right")
-        for i in range(len(keys)):
-            to = slice(i + 1, ends[i])
-            apart = np.bitwise_count(sketches[to] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-            near = (apart <= most_apart * (n[i] + n[to]) + 1e-9) & (component[to] != component[i]) & (spare[to] + spare[i] >= 0)
-            if near.any():
-                others = keys[to][near]
-                yield np.minimum(others, keys[i]), np.maximum(others, keys[i])
 
+def _near(similarity: float):
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pd.DataFrame] = []
+        held: list[pa.RecordBatch] = []
 
-        def pairs(sets: pd.DataFrame) -> pa.RecordBatch:
-            found = [p for _, one in sets.groupby("slice", sort=False) if one["component"].nunique() > 1 for p in of_slice(one)]
-            both = np.unique(np.concatenate([np.stack(p) for p in found], axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-            return pa.record_batch([pa.array(both[0]), pa.array(both[1])], names=["node", "other"])
+        def pairs(sets: pa.Table) -> pa.RecordBatch:
+            node, other = near_pairs(sets, similarity)
+            return pa.record_batch([pa.array(node), pa.array(other)], names=["node", "other"])
 
         for batch in batches:
-            sets = batch.to_pandas()
-            if sets.empty:
+            if not batch.num_rows:
                 continue
-            held.append(sets)
-            open_slice = sets["slice"].iloc[-1]
-            if sets["slice"].iloc[0] != open_slice:
-                together = pd.concat(held)
-                yield pairs(together[together["slice"] != open_slice])
-                held = [sets[sets["slice"] == open_slice]]
+            held.append(batch)
+            slices_ = batch.column(0).to_numpy()
+            if slices_[0] != slices_[-1]:
+                tail = int(np.argmax(slices_ == slices_[-1]))
+                together = pa.Table.from_batches(held)
+                yield pairs(together.slice(0, together.num_rows - batch.num_rows + tail))
+                held = [batch.slice(tail)]
         if held:
-            yield pairs(pd.concat(held))
+            yield pairs(pa.Table.from_batches(held))
 
     return near
 
