@@ -43,7 +43,8 @@ def outlier_report(
 
     A NULL on one side makes that side false. Nothing is imputed.
     """
-    return trips.where(outlier_condition(fare_over, distance_from))
+    # A plain OR, where NULL fails the filter, is what Spark pushes into the Parquet scan.
+    return trips.where((F.col("fare_amount") > fare_over) | (F.col("trip_distance") >= distance_from))
 
 
 def filter_distance(trips: DataFrame, limit: float = DISTANCE_LIMIT) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.operators.joins import broadcast_if_small, join_pickup_zone
+from fleetlake.operators.joins import join_pickup_zone
 from fleetlake.operators.pricing import CRASH_HOUR_SQL, with_crash_hour
 from fleetlake.operators.reports import airport_pickups, filter_city_boroughs, pickup_counts_by_zone
 
@@ -79,7 +79,7 @@ def shortest_routes(fact: DataFrame, zones: DataFrame) -> DataFrame:
             F.avg("trip_duration").alias("avg_trip_duration"),
         )
     )
-    names = broadcast_if_small(zones.select("locationid", "zone"))
+    names = zones.select("locationid", "zone")
     pu = names.select(F.col("locationid").alias("pu_id"), F.col("zone").alias("pickup_zone"))
     do = names.select(F.col("locationid").alias("do_id"), F.col("zone").alias("dropoff_zone"))
     labelled = routes.join(pu, routes["pulocationid"] == pu["pu_id"], "left").join(

@@ -1,9 +1,7 @@
 """Joins of trips with the zone and code lookups.
 
-Lookups are broadcast only after their size has been checked: a bounded
-row count is verified with a ``limit`` probe, and a lookup that turns out
-larger is joined without the hint so the optimizer can choose a shuffle join
-(adaptive execution may still broadcast it from runtime statistics).
+Lookups carry no hint: Spark broadcasts a side that its size allows and
+otherwise shuffles, and adaptive execution splits hot keys.
 """
 
 from __future__ import annotations
@@ -13,33 +11,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.schemas import TRIP_COLUMN_NAMES
 
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows.
-    """
-    if df.isStreaming:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def broadcast_each_if_small(dfs: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
-    """``broadcast_if_small`` for several lookups, checked together in one job."""
-    batch = [df for df in dfs if not df.isStreaming]
-    if not batch:
-        return list(dfs)
-    probes = [df.limit(max_rows + 1).select(F.lit(i).alias("lookup")) for i, df in enumerate(dfs)]
-    union = probes[0]
-    for probe in probes[1:]:
-        union = union.unionByName(probe)
-    sizes = {r["lookup"]: r["rows"] for r in union.groupBy("lookup").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    return [F.broadcast(df) if sizes.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
-
 
 def join_pickup_zone(trips: DataFrame, zones: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """Add ``borough`` and ``zone`` of the pickup zone (``pulocationid = locationid``).
@@ -47,7 +18,7 @@ def join_pickup_zone(trips: DataFrame, zones: DataFrame, keep_unmatched: bool =
     Unmatched trips are dropped unless ``keep_unmatched`` is set, in which
     case they get NULL labels.
     """
-    z = broadcast_if_small(zones.select(F.col("locationid"), "borough", "zone"))
+    z = zones.select("locationid", "borough", "zone")
     how = "left" if keep_unmatched else "inner"
     return trips.join(z, trips["pulocationid"] == z["locationid"], how).drop("locationid")
 
@@ -80,7 +51,7 @@ def decode_trip_codes(
         if code_col != "store_and_fwd_flag":
             d = d.withColumn(k, F.col(k).cast("double"))
         prepared.append(d)
-    for (code_col, _, _, _, alias), d in zip(lookups, broadcast_each_if_small(prepared)):
+    for (code_col, _, _, _, alias), d in zip(lookups, prepared):
         k = f"__key_{alias}"
         if code_col != "store_and_fwd_flag":
             cond = F.col(code_col).cast("double") == F.col(k)

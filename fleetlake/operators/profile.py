@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.workspace import materialize
 
 # Probabilities of the published percentile profiles, with their column suffixes.
@@ -72,17 +71,17 @@ APPROX_ACCURACY = 100_000
 
 def count_zero_distance(trips: DataFrame) -> DataFrame:
     """``zero_distance_trips``: trips whose distance is exactly 0."""
-    return trips.agg(F.count_if(F.col("trip_distance") == 0).alias("zero_distance_trips"))
+    return trips.where(F.col("trip_distance") == 0).agg(F.count(F.lit(1)).alias("zero_distance_trips"))
 
 
 def count_long_trips(trips: DataFrame, over: float = 60.0) -> DataFrame:
     """``long_trips``: trips longer than ``over`` miles (strictly)."""
-    return trips.agg(F.count_if(F.col("trip_distance") > over).alias("long_trips"))
+    return trips.where(F.col("trip_distance") > over).agg(F.count(F.lit(1)).alias("long_trips"))
 
 
 def count_high_fares(trips: DataFrame, over: float = 300.0) -> DataFrame:
     """``high_fares``: trips with a fare above ``over`` (strictly)."""
-    return trips.agg(F.count_if(F.col("fare_amount") > over).alias("high_fares"))
+    return trips.where(F.col("fare_amount") > over).agg(F.count(F.lit(1)).alias("high_fares"))
 
 
 def passenger_histogram(trips: DataFrame) -> DataFrame:
@@ -280,11 +279,15 @@ def approx_percentiles(
 
     Each value is one of the column's values whose rank is within n /
     ``accuracy`` of the exact rank. The sketches are merged map-side, so the
-    cost is one pass with bounded memory however long the history.
+    cost is one pass with bounded memory however long the history. A column
+    without values has NULL percentiles.
     """
     probs = [float(p) for p in probabilities]
     sketches = trips.agg(
-        *[F.percentile_approx(c, probs, accuracy).alias(f"q_{i}") for i, c in enumerate(columns)]
+        *[
+            F.coalesce(F.percentile_approx(c, probs, accuracy), F.array_repeat(F.lit(None), len(probs))).alias(f"q_{i}")
+            for i, c in enumerate(columns)
+        ]
     )
     rows = F.arrays_zip(
         F.array(*[F.lit(p) for p in probs]).alias("probability"),
@@ -341,7 +344,7 @@ def conformed_quality_summary(
 ) -> DataFrame:
     """One row of data-quality counts over the raw feeds and the conformed trips."""
     raw_rows = yellow_raw.agg(F.count(F.lit(1))).scalar() + green_raw.agg(F.count(F.lit(1))).scalar()
-    zone_ids = broadcast_if_small(zones.select(F.col("locationid").alias("__zone_id")).distinct())
+    zone_ids = zones.select(F.col("locationid").alias("__zone_id")).distinct()
     c = conformed.join(zone_ids, conformed["pulocationid"] == zone_ids["__zone_id"], "left")
     d, fare, p, dur = (F.col(x) for x in ("trip_distance", "fare_amount", "passenger_count", "trip_duration"))
     summary = c.agg(

@@ -116,16 +116,19 @@ def rounded_mean(column: str, digits: int) -> Column:
     round(X / n) = floor((2X + n) / (2n)), where the floor is the exact
     quotient (A - (A mod B)) / B. Halves therefore round away from zero as
     for the true mean, not as for its nearest binary double. The decimal
-    types are kept narrow enough that no step loses scale. NULL when no
+    types are kept narrow enough that no step loses scale. Where a value is
+    too large for them, the mean of doubles is rounded instead. NULL when no
     value is present.
     """
-    total = F.sum(F.col(column).cast(EXACT_MEAN_TYPE))
+    exact = F.col(column).try_cast(EXACT_MEAN_TYPE)
+    total = F.sum(exact)
     n = F.count(F.col(column))
     scaled = F.abs(total) * F.lit(10**digits).cast("decimal(3,0)")
     a = scaled + scaled + n.cast("decimal(20,0)")
     b = (n * 2).cast("decimal(20,0)")
     q = (a - F.pmod(a, b)) / b
-    return F.when(n > 0, (F.signum(total) * q.cast("double")) / F.lit(float(10**digits)))
+    rounded = (F.signum(total) * q.cast("double")) / F.lit(float(10**digits))
+    return F.when(F.count(exact) < n, F.round(F.avg(column), digits)).when(n > 0, rounded)
 
 
 def _ride_measure(legacy: bool):

@@ -154,7 +154,7 @@ def bind_by_position(source: DataFrame, schema: T.StructType) -> tuple[DataFrame
 CORRUPT_RECORD = "_corrupt_record"
 
 
-def read_csv_fields(spark: SparkSession, path: str, width: int, header: bool = True) -> DataFrame:
+def read_csv_fields(spark: SparkSession, path: str, width: int, header: bool = True, null_value: str = "") -> DataFrame:
     """Read a CSV as ``width`` text fields plus the malformed-record column.
 
     Fields may be double-quoted, with quotes doubled inside. Every field is
@@ -162,7 +162,8 @@ def read_csv_fields(spark: SparkSession, path: str, width: int, header: bool = T
     A line with fewer or more fields than ``width`` gets its text in
     ``_corrupt_record``; as every field is selected downstream, the parser
     checks whole lines rather than only the columns a later query uses.
-    Line breaks inside quoted fields are not supported.
+    Line breaks inside quoted fields are not supported. Fields equal to
+    ``null_value`` are NULL.
     """
     fields = [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
     schema = T.StructType(fields + [T.StructField(CORRUPT_RECORD, T.StringType())])
@@ -171,6 +172,7 @@ def read_csv_fields(spark: SparkSession, path: str, width: int, header: bool = T
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", null_value)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
         .csv(path)

@@ -73,11 +73,22 @@ def write_flat(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+#: How an export writes NULL.
+CSV_NULL = "\\N"
+
+
 def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
     """Replace a CSV export at ``path`` with a header row.
 
     ``header`` renames the columns for display (names may hold spaces).
-    Fields holding a comma or quote are double-quoted, quotes doubled.
+    Fields holding a comma or quote are double-quoted, quotes doubled. Text is
+    kept as given, with its blanks; NULL is written as CSV_NULL, so that it
+    differs from empty text.
     """
     out = df.toDF(*header) if header is not None else df
-    out.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"').csv(path)
+    (
+        out.write.mode("overwrite")
+        .options(header=True, quote='"', escape='"', nullValue=CSV_NULL)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
