@@ -195,6 +195,7 @@ def near_pairs(sets: pa.Table, similarity: float) -> np.ndarray:
     slice_, keys, component, spare, n = (sets.column(c).to_numpy() for c in ("slice", "set_key", "component", "spare", "n"))
     bits = sets.column("bits").to_pylist()
     folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, (1 << SKETCH_BITS) // 64), axis=0) for b in bits])
+    coarse = np.bitwise_xor.reduce(folded.reshape(len(keys), 4, -1), axis=1)  # a quarter as long, and looked at first
     found = [np.zeros((2, 0), np.int64)]
     for k in range(1, len(keys)):
         i = np.flatnonzero(slice_[k:] == slice_[:-k])
@@ -204,9 +205,10 @@ def near_pairs(sets: pa.Table, similarity: float) -> np.ndarray:
         allowed = (component[i] != component[j]) & (spare[i] + spare[j] >= 0)
         allowed &= np.minimum(n[i], n[j]) >= similarity * np.maximum(n[i], n[j]) - 1e-9
         i, j = i[allowed], j[allowed]
-        near = np.bitwise_count(folded[i] ^ folded[j]).sum(axis=1, dtype=np.int64) <= most_apart * (n[i] + n[j]) + 1e-9
-        pairs = np.stack([keys[i[near]], keys[j[near]]])
-        found.append(np.sort(pairs, axis=0))
+        for sketches in (coarse, folded):
+            near = np.bitwise_count(sketches[i] ^ sketches[j]).sum(axis=1, dtype=np.int64) <= most_apart * (n[i] + n[j]) + 1e-9
+            i, j = i[near], j[near]
+        found.append(np.sort(np.stack([keys[i], keys[j]]), axis=0))
     return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
