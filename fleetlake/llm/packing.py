@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long,
 _PIECES = pa.schema(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())]
 )
+#: Pieces as first written: with the task that made them, and how many of their length it had made before.
+_NUMBERED = _PIECES.append(pa.field("task", pa.int32())).append(pa.field("within", pa.int64()))
+NUMBERED_SCHEMA = PIECE_SCHEMA + ", task int, within long"
 PLACED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
 
 
@@ -118,6 +122,8 @@ def _best_pattern(sizes: list[int], available: dict[int, int], size: int) -> lis
 def _tokenise(folder: str, size: int, end_id: int, keep_ids: bool):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(folder).encode
+        task = TaskContext.get().partitionId()
+        made = [0] * (size + 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -125,9 +131,10 @@ def _tokenise(folder: str, size: int, end_id: int, keep_ids: bool):
                 cuts = cut_points(len(ids), size)
                 for piece, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                     part = ids[a:b].tobytes()
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), part if keep_ids else None))
-            columns = zip(*rows, strict=True) if rows else [[]] * len(_PIECES)
-            yield pa.record_batch([pa.array(values, kind.type) for values, kind in zip(columns, _PIECES, strict=True)], schema=_PIECES)
+                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), part if keep_ids else None, task, made[b - a]))
+                    made[b - a] += 1
+            columns = zip(*rows, strict=True) if rows else [[]] * len(_NUMBERED)
+            yield pa.record_batch([pa.array(values, kind.type) for values, kind in zip(columns, _NUMBERED, strict=True)], schema=_NUMBERED)
 
     return tokenise
 
@@ -146,21 +153,19 @@ def _place(plan: np.ndarray):
     return place
 
 
-def _ranked(pieces: DataFrame, total: int, bucket_rows: int = 100_000) -> DataFrame:
+def _ranked(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, however many share a length.
 
-    Pieces are numbered within buckets of a bounded size, and each bucket
-    starts where the ones before it end.
+    The tasks that made the pieces have numbered their own; each task's
+    numbers start where those of the tasks before it end.
     """
-    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(total // bucket_rows + 1)))
-    earlier = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     begins = (
-        bucketed.groupBy("length", "bucket")
+        pieces.groupBy("length", "task")
         .agg(F.count("*").alias("n"))
-        .select("length", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
+        .select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
     )
-    within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32")) - 1
-    return bucketed.withColumn("within", within).join(begins, ["length", "bucket"]).select(*_PIECES.names, (F.col("begin") + F.col("within")).alias("rank"))
+    return pieces.join(begins, ["length", "task"]).select(*_PIECES.names, (F.col("begin") + F.col("within")).alias("rank"))
 
 
 def pack_documents(
@@ -186,10 +191,10 @@ def pack_documents(
     columns are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long"), F.coalesce(F.col(text_column), F.lit("")))
-    pieces = materialize(texts.mapInArrow(_tokenise(tokenizer_folder(tokenizer_dir), size, end_id, keep_ids), PIECE_SCHEMA), "token-pieces")
+    pieces = materialize(texts.mapInArrow(_tokenise(tokenizer_folder(tokenizer_dir), size, end_id, keep_ids), NUMBERED_SCHEMA), "token-pieces")
     counts = np.zeros(size + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # at most ``size`` rows
         counts[length] = n
     plan = np.array(sorted(plan_packing(counts, size)), np.int64).reshape(-1, 5)
-    placed = _ranked(pieces, int(counts.sum())).mapInArrow(_place(plan), PLACED_SCHEMA)
+    placed = _ranked(pieces).mapInArrow(_place(plan), PLACED_SCHEMA)
     return placed if keep_ids else placed.drop("ids")
