@@ -12,6 +12,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from fleetlake.sources.sinks import session_settings
+
+#: Spark's setting to delete an execution's shuffle files when it ends.
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for the session."""
@@ -36,9 +41,12 @@ def materialize(df, label: str):
     Used where a small intermediate result feeds several later steps: the
     work behind it runs once, and the lineage is cut at a copy that every
     executor can read, so a lost executor does not force a recomputation.
+    The shuffle files behind it are of no more use then and are deleted, so
+    that a job of many steps needs disk for one step's shuffles at a time.
     Runs a Spark job immediately.
     """
     spark = df.sparkSession
     path = new_run_folder(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    with session_settings(spark, {DROP_SHUFFLE_FILES: "true"}):
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
