@@ -296,12 +296,13 @@ def _linked(members: DataFrame, sketches: DataFrame, similarity: float) -> DataF
         components = materialize(connected_components(links.unionByName(known)), "set-components")
         if last:
             break
-        members = (
+        members = (  # stored, as the next round reads it twice
             members.where("set_key != pivot.set_key")
             .select("slice", "set_key", "spare", "n")
             .join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
             .select("slice", "set_key", "spare", "n", F.coalesce("component", "set_key").alias("component"))
         )
+        members = materialize(members, "slice-components")
     return components
 
 
