@@ -265,6 +265,13 @@ def _close(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFram
     return pairs.join(side("node"), "node").join(side("other"), "other").where(near).select("node", "other")
 
 
+def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows of ``members`` with the component of their set, which is looked up once for a set and not for each slice."""
+    sets = members.groupBy("set_key").agg(F.first("n").alias("n"), F.collect_list(F.struct("slice", "spare")).alias("slices"))
+    found = sets.join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
+    return found.select("set_key", "n", F.coalesce("component", "set_key").alias("component"), F.inline("slices"))
+
+
 def _linked(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame | None:
     """Components of the sets that share slices (slice, set_key), or None without any link.
 
@@ -296,13 +303,8 @@ def _linked(members: DataFrame, sketches: DataFrame, similarity: float) -> DataF
         components = materialize(connected_components(links.unionByName(known)), "set-components")
         if last:
             break
-        members = (  # stored, as the next round reads it twice
-            members.where("set_key != pivot.set_key")
-            .select("slice", "set_key", "spare", "n")
-            .join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
-            .select("slice", "set_key", "spare", "n", F.coalesce("component", "set_key").alias("component"))
-        )
-        members = materialize(members, "slice-components")
+        apart = members.where("set_key != pivot.set_key").select("slice", "set_key", "spare", "n")
+        members = materialize(_with_components(apart, components), "slice-components")  # stored, as the next round reads it twice
     return components
 
 
