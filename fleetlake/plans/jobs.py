@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import clean as cleaning
 from fleetlake.operators import conform as conforming
-from fleetlake.operators import dashboards, joins, pricing, profile, reports
+from fleetlake.operators import dashboards, distances, joins, pricing, profile, reports
 from fleetlake.plans import etl, loads, pricing_export, views
 from fleetlake.sources.workspace import new_run_folder
 from fleetlake.sources import catalog, feeds
 from fleetlake.sources.catalog import check_environment
+from fleetlake.sources.sinks import write_flat
 from fleetlake.sources.tables import TripTables
 from fleetlake.streaming import collisions as collision_streams
 from fleetlake.streaming import trips as trip_streams
@@ -71,8 +72,13 @@ def clean_trips(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def outlier_report(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Write the conformed and transformed layers and read back the outlier set."""
-    return spark.read.parquet(_transformed(spark, data_folder).outliers)
+    """Write the outlier set, unpartitioned and replaced whole, and read it back.
+
+    Only possible-fraud trips leave the scan of the raw feeds; no other layer is written.
+    """
+    layers = etl.TripLayers(new_run_folder(spark, "outliers"))
+    write_flat(outliers_from_raw(spark, data_folder), layers.outliers)
+    return spark.read.parquet(layers.outliers)
 
 
 def trip_etl_full_refresh(spark: SparkSession, data_folder: str, env: str = "dev") -> DataFrame:
@@ -415,6 +421,18 @@ def subway_zone_overlay(spark: SparkSession, data_folder: str) -> DataFrame:
     return dashboards.subway_zone_overlay(fact_from_raw(spark, data_folder), t.zones(), t.subway())
 
 
+def zone_centroid_distances(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each taxi zone's nearest subway entrance and its distance."""
+    t = TripTables(spark, data_folder)
+    return distances.zone_centroid_distances(t.zones(), t.table("zone_centroids"), t.subway())
+
+
+def subway_distance_adjustment(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Fares raised by the distance from the pickup point to the nearest subway entrance."""
+    t = TripTables(spark, data_folder)
+    return distances.subway_distance_adjustment(t.table("gps_tripdata"), t.subway())
+
+
 def airport_zone_premium(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each zone's airport-bound pickups against its borough's median."""
     t = TripTables(spark, data_folder)
