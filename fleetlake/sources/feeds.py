@@ -9,7 +9,11 @@ the conform job when a required column is missing.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,35 +114,48 @@ def resolve_columns(df: DataFrame, spec: FeedSpec) -> dict[str, str]:
     return found
 
 
+def files_by_schema(spark: SparkSession, files: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Groups of Parquet files whose columns agree in type, each with its joint schema.
+
+    Spark merges the footers of all files in one distributed job. Only where
+    types disagree is the list halved and each half looked at again, so the
+    number of jobs follows the number of type changes, not that of the files.
+    """
+    try:
+        return [(spark.read.option("mergeSchema", True).parquet(*files).schema, files)]
+    except (PySparkException, Py4JJavaError) as error:
+        if len(files) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+    half = len(files) // 2
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for schema, part in files_by_schema(spark, files[:half]) + files_by_schema(spark, files[half:]):
+        groups.setdefault(schema.json(), (schema, []))[1].extend(part)
+    return list(groups.values())
+
+
 def read_feed(spark: SparkSession, spec: FeedSpec, *paths: str) -> DataFrame:
-    """Read one raw feed from one or more Parquet paths or globs.
+    """Read one raw feed from Parquet files, folders or globs.
 
-    A single path is read as is. Several paths are read one by one, each
-    required column is cast to its conformed type and the parts are appended
-    by name; this lets files that disagree on a column's physical type (bigint
-    in one file, double in another) be read together.
+    Deliveries may disagree on a column's physical type (bigint in one month,
+    double in another). Files that agree are read together; if there are
+    several such groups, each has its required columns cast to their conformed
+    types, and the groups are appended by name. A single file is read as is.
     """
     if not paths:
         raise ValueError("read_feed needs at least one path")
-    if len(paths) == 1:
-        return spark.read.parquet(paths[0])
+    feed = spark.read.parquet(*paths)
+    files = sorted(unquote(file) for file in feed.inputFiles())
+    if len(files) < 2:
+        return feed
+    groups = files_by_schema(spark, files)
+    if len(groups) == 1:
+        return spark.read.schema(groups[0][0]).parquet(*paths)
     parts = []
-    for path in paths:
-        df = spark.read.parquet(path)
-        cols = resolve_columns(df, spec)
-        wanted = {actual: dtype for (name, dtype) in spec.required_columns() for actual in [cols[name]]}
-        parts.append(
-            df.select(
-                *[
-                    F.col(f.name).cast(wanted[f.name]).alias(f.name) if f.name in wanted else F.col(f.name)
-                    for f in df.schema.fields
-                ]
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
+    for schema, members in groups:
+        part = spark.read.schema(schema).parquet(*members)
+        columns = resolve_columns(part, spec)
+        parts.append(part.withColumns({columns[name]: F.col(columns[name]).cast(dtype) for name, dtype in spec.required_columns()}))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def check_feed_schemas(spark: SparkSession, feeds: dict[str, DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetlake.schemas import CODE_LOOKUPS
+from fleetlake.sources.feeds import GREEN, YELLOW, read_feed
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -75,10 +76,10 @@ class TripTables:
         return scan_parquet(self.spark, self.path(name))
 
     def yellow(self) -> DataFrame:
-        return self.table("yellow_tripdata")
+        return read_feed(self.spark, YELLOW, self.path("yellow_tripdata"))
 
     def green(self) -> DataFrame:
-        return self.table("green_tripdata")
+        return read_feed(self.spark, GREEN, self.path("green_tripdata"))
 
     def zones(self) -> DataFrame:
         return self.table("dim_zone_lookup")

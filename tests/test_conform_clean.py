@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators.clean import clean_trips, possible_fraud, split_trips
 from fleetlake.operators.conform import conform_green, conform_trip_feeds, conform_yellow
 from fleetlake.schemas import TRIP_COLUMN_NAMES, TRIP_SCHEMA
+from fleetlake.plans import jobs
 from fleetlake.sources.feeds import MissingFeedColumns, check_feed_schemas, read_feed, YELLOW
 from tests.rows import green_df, green_row, yellow_df, yellow_row
 
@@ -74,6 +75,19 @@ def test_read_feed_with_mixed_physical_types(spark, scratch):
     assert conform_yellow(both).count() == 2
 
 
+def test_job_reads_months_that_differ_in_type(spark, scratch):
+    """Records delivered again in a file with other column types count once."""
+    first, again, new = yellow_row(), yellow_row(), yellow_row(distance=4.0)
+    path = f"{scratch}/my trips/yellow_tripdata.parquet"
+    whole = {c: F.col(c).cast("bigint") for c in ("passenger_count", "payment_type")}
+    broken = {c: F.col(c).cast("double") for c in ("passenger_count", "payment_type")}
+    for rows, types in (([first], whole), ([again, new], broken), ([first], whole)):
+        yellow_df(spark, rows).withColumns(types).coalesce(1).write.mode("append").parquet(path)
+    green_df(spark, []).write.parquet(f"{scratch}/my trips/green_tripdata.parquet")
+    conformed = jobs.conform_trip_feeds(spark, f"{scratch}/my trips")
+    assert sorted(r.trip_distance for r in conformed.collect()) == sorted([conform_yellow(yellow_df(spark, [first])).first().trip_distance, 4.0])
+
+
 def _fact_and_outliers(spark, rows):
     conformed = conform_trip_feeds(yellow_df(spark, rows), green_df(spark, []))
     fact, outliers = split_trips(conformed)
