@@ -15,6 +15,9 @@ EARTH_RADIUS_MILES = 3958.8
 # A pickup this far from any entrance, or farther, takes the whole adjustment.
 REACH_MILES = 0.5
 MOST_PERCENT = 10.0
+# Height of a grid cell.
+CELL_MILES = 0.5
+CELL_DEGREES = math.degrees(CELL_MILES / EARTH_RADIUS_MILES)
 
 
 def is_position(latitude: Column, longitude: Column) -> Column:
@@ -61,19 +64,19 @@ def zone_centroid_distances(zones: DataFrame, centroids: DataFrame, entrances: D
     )
 
 
-def entrances_by_cell(entrances: DataFrame, reach: float, cell: float) -> DataFrame:
-    """For each cell of a grid (``cell`` degrees wide), the entrances that may be within ``reach`` miles of a point in it."""
-    angle = reach / EARTH_RADIUS_MILES
-    north = F.lit(math.degrees(angle))
-    ratio = math.sin(angle) / F.cos(F.radians("latitude"))
-    east = F.when(ratio < 1, F.degrees(F.asin(ratio))).otherwise(180.0)
+def nearest_by_cell(cells: DataFrame, entrances: DataFrame) -> DataFrame:
+    """For each ``cell_row`` and ``cell_column`` of ``cells``, the ``entrances`` that can be the nearest one to a point in it.
 
-    def cells(at: str, around: Column) -> Column:
-        return F.explode(F.sequence(F.floor((F.col(at) - around) / cell), F.floor((F.col(at) + around) / cell)))
-
-    rows = entrance_points(entrances).select("latitude", "longitude").distinct().withColumn("cell_row", cells("latitude", north))
-    columns = rows.withColumn("cell_column", cells("longitude", east))
-    return columns.groupBy("cell_row", "cell_column").agg(F.collect_list(F.struct("latitude", "longitude")).alias("entrances"))
+    No point of a cell is farther from its centre than ``CELL_MILES``. So the
+    entrance nearest to the point is at most twice that farther from the centre
+    than the entrance nearest to the centre.
+    """
+    points = entrance_points(entrances).select("latitude", "longitude").distinct()
+    latitude, longitude = ((F.col(at) + 0.5) * CELL_DEGREES for at in ("cell_row", "cell_column"))
+    distance = miles_between(latitude, longitude, F.col("latitude"), F.col("longitude"))
+    least = cells.crossJoin(points).groupBy("cell_row", "cell_column").agg(F.min(distance).alias("least"))
+    possible = least.crossJoin(points).where(distance <= F.col("least") + 2 * CELL_MILES)
+    return possible.groupBy("cell_row", "cell_column").agg(F.collect_list(F.struct("latitude", "longitude")).alias("entrances"))
 
 
 def subway_distance_adjustment(
@@ -81,31 +84,33 @@ def subway_distance_adjustment(
 ) -> DataFrame:
     """Raise each fare by how far the pickup point lies from the nearest subway entrance.
 
+    ``subway_distance`` is the distance in miles, however far the entrance is.
     The increase grows evenly from nothing at an entrance to ``most_percent``
-    at ``reach`` miles and stays there beyond, where ``subway_distance`` is
-    NULL. Refunds change by the same percentage as fares, so that they still
-    cancel out. A trip without a pickup position keeps its fare. Repeated
-    deliveries of a trip count once. Entrances across the 180th meridian from
-    a pickup are not seen.
-
-    Trips look up the few entrances around their grid cell, so no trip meets
-    all entrances, and trips are shuffled only to remove repeats.
+    at ``reach`` miles and stays there beyond. Refunds change by the same
+    percentage as fares, so that they still cancel out. A trip without a
+    pickup position keeps its fare and has no distance. Repeated deliveries
+    of a trip count once. Without any entrance all distances are NULL and
+    trips with a position take the whole increase.
+
+    Only the grid cells that have pickups are held against all entrances.
+    Trips look up the few entrances that their cell leaves, and are shuffled
+    to remove repeats and, if the cells are too many to broadcast, to meet them.
     """
-    cell = math.degrees(reach / EARTH_RADIUS_MILES)
     latitude, longitude = F.col("pickup_latitude"), F.col("pickup_longitude")
     known = F.coalesce(is_position(latitude, longitude), F.lit(False))
+    cell = {"cell_row": F.when(known, F.floor(latitude / CELL_DEGREES)), "cell_column": F.when(known, F.floor(longitude / CELL_DEGREES))}
+    cells = trips.where(known).select(*(at.alias(name) for name, at in cell.items())).distinct()
     placed = (
         trips.select("trip_id", "taxi_type", "pickup_datetime", "pulocationid", "pickup_latitude", "pickup_longitude", "fare_amount")
         .dropDuplicates(["trip_id"])
-        .withColumns({"known": known, "cell_row": F.when(known, F.floor(latitude / cell)), "cell_column": F.when(known, F.floor(longitude / cell))})
+        .withColumns({"known": known, **cell})
     )
     distances = F.transform("entrances", lambda e: miles_between(latitude, longitude, e.latitude, e.longitude))
-    nearest = F.array_min(distances)
-    percent = F.when(F.col("known"), most_percent * F.coalesce("subway_distance", F.lit(reach)) / reach).otherwise(0.0)
+    counted = F.least(F.coalesce("subway_distance", F.lit(reach)), F.lit(reach))
     return (
-        placed.join(entrances_by_cell(entrances, reach, cell), ["cell_row", "cell_column"], "left")
-        .withColumn("subway_distance", F.when(nearest <= reach, nearest))
-        .withColumn("percent_increase", percent)
+        placed.join(nearest_by_cell(cells, entrances), ["cell_row", "cell_column"], "left")
+        .withColumn("subway_distance", F.array_min(distances))
+        .withColumn("percent_increase", F.when(F.col("known"), most_percent * counted / reach).otherwise(0.0))
         .select(
             "trip_id",
             "taxi_type",
@@ -151,7 +156,7 @@ WITH {_ENTRANCES_SQL}, trips AS (
 ), nearest AS (
   SELECT p.trip_id, min({_MILES_SQL}) AS miles FROM trips p, entrances e WHERE p.known GROUP BY p.trip_id
 ), raised AS (
-  SELECT t.*, CASE WHEN miles <= 0.5 THEN miles END AS subway_distance,
+  SELECT t.*, miles AS subway_distance,
          CASE WHEN known THEN 10.0 * least(coalesce(miles, 0.5), 0.5) / 0.5 ELSE 0 END AS percent_increase
   FROM trips t LEFT JOIN nearest n ON t.trip_id = n.trip_id
 )
