@@ -3,6 +3,8 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from fleetlake.llm.exact import exact_groups
 from tests.llm.samples import documents, odd_texts, same_rows, stored_texts
 
@@ -31,3 +33,11 @@ def test_a_group_that_spans_many_ranges(spark):
         same_rows(exact_groups(documents(spark, rows)), brute_force(rows))
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
+def test_only_whole_texts_decide(spark, monkeypatch):
+    """Texts with a long common beginning and, made up for this test, one digest for all."""
+    rows = [(i, "the same beginning " * 9 + str(i % 40)) for i in range(2000)]
+    expected = [row[:4] for row in brute_force(rows)]
+    monkeypatch.setattr(F, "sha2", lambda text, bits: F.lit("digest"))
+    same_rows(exact_groups(documents(spark, rows)).drop("text_sha256"), expected)
