@@ -20,10 +20,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Store all pages as web archives and return the index read back from them."""
+    """Store all pages as web archives and return the index of what is read back from them, payloads included."""
     path = f"{new_run_folder(spark, 'archives')}/pages"
     warc.write_warc(table(spark, folder, "pages"), path)
-    return warc.page_index(warc.read_warc(spark, path, payloads=False))
+    return warc.page_index(warc.with_stored_payloads(warc.read_warc(spark, path)))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

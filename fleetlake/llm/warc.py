@@ -84,7 +84,10 @@ def _headers(stream: io.BufferedIOBase) -> tuple[dict[str, str], int]:
 
 def _skip(stream: io.BufferedIOBase, size: int) -> None:
     while size > 0:
-        size -= len(stream.read(min(size, 1 << 20)) or b" " * size)
+        skipped = len(stream.read(min(size, 1 << 20)))
+        if not skipped:
+            raise ValueError(f"a record ends early: {size} bytes are missing")
+        size -= skipped
 
 
 class Archive(InputPartition):
@@ -228,6 +231,23 @@ def write_warc(
     page.join(revisits, "row_key", "left").select(record.alias("value")).write.option("lineSep", "\n").option("compression", "gzip").text(path)
 
 
+def with_stored_payloads(records: DataFrame) -> DataFrame:
+    """Replace the lengths and digests that records state by those of the payloads that are stored.
+
+    A revisit gets those of the response it refers to, or NULL if ``records``
+    don't have it. The payloads themselves are left out.
+    """
+    payload = F.col("payload")
+    found = F.when(payload.isNotNull(), F.struct(F.octet_length(payload).cast("long").alias("length"), F.concat(F.lit("sha1:"), base32_sha1(payload)).alias("digest")))
+    measured = materialize(records.withColumn("found", found).drop("payload", "payload_length"), "stored-payloads")
+    revisit = F.col("record_type").eqNullSafe("revisit")
+    # ids may be repeated, so the stated digest tells which response is meant
+    responses = measured.where(~revisit).groupBy(F.col("record_id").alias("refers_to"), "payload_digest").agg(F.min("found").alias("found"))
+    revisits = measured.where(revisit).drop("found").join(responses, ["refers_to", "payload_digest"], "left")
+    whole = measured.where(~revisit).unionByName(revisits)
+    return whole.withColumns({"payload_length": F.col("found.length"), "payload_digest": F.col("found.digest")}).drop("found")
+
+
 def page_index(records: DataFrame) -> DataFrame:
     """One row for each page record: its id, payload size and digest, and what it refers to."""
 

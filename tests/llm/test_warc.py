@@ -3,9 +3,11 @@ import gzip
 import hashlib
 import io
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
+from fleetlake.llm import jobs
 from fleetlake.llm.warc import FilteringWarcReader, page_index, read_records, read_warc, write_warc
 from tests.llm.samples import same_rows
 
@@ -49,6 +51,21 @@ def test_round_trip(spark, tmp_path, pages, least):
     assert stored == {html or "" for _, _, html in pages}
 
 
+@pytest.mark.parametrize("stored", ["<p>one</p>", "<p>0ne</p>"], ids=["sound", "damaged"])
+def test_the_index_tells_what_is_stored(spark, tmp_path, monkeypatch, stored):
+    """The damage to the archives is made up for this test."""
+
+    def write(pages, path):
+        write_warc(pages, path)
+        for file in Path(path).glob("*.gz"):
+            file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(b"<p>one</p>", stored.encode())))
+
+    monkeypatch.setattr(jobs.warc, "write_warc", write)
+    spark.createDataFrame(PAGES, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = jobs.archive_pages(spark, str(tmp_path)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    same_rows(found, brute_force([(i, url, stored if html == "<p>one</p>" else html) for i, url, html in PAGES]))
+
+
 def test_filters_reach_the_reader(spark, tmp_path):
     write_warc(spark.createDataFrame(PAGES, "page_id long, url string, html string"), f"{tmp_path}/out")
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
@@ -65,7 +82,8 @@ def test_unwanted_records_are_skipped_and_broken_ones_reported():
     data = gzip.decompress(gzip.compress(record % b"warcinfo") + gzip.compress(record % b"resource"))
     rows = list(read_records(io.BytesIO(data), {"record_type": frozenset(["resource"])}, True))
     assert [r["payload"] for r in rows] == [b"body"]
-    with pytest.raises(ValueError, match="ends early"):
-        list(read_records(io.BytesIO((record % b"resource")[:-6]), {}, True))
+    for payloads in (True, False):
+        with pytest.raises(ValueError, match="ends early"):
+            list(read_records(io.BytesIO((record % b"resource")[:-6]), {}, payloads))
     with pytest.raises(ValueError, match="not the start"):
         list(read_records(io.BytesIO(b"junk\r\n"), {}, True))
