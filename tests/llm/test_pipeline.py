@@ -1,7 +1,9 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from fleetlake.llm import jobs
+from fleetlake.llm import jobs, quality
 
 
 def test_stages_keep_columns_and_pack_what_is_left(spark):
@@ -25,3 +27,15 @@ def test_graded_documents(spark):
     kept = {r.grade: r["count"] for r in graded.where("kept").groupBy("grade").count().collect()}
     assert kept[2] > 0.95 * right[2]
     assert kept.get(0, 0) + kept.get(1, 0) < 0.3 * (right[0] + right[1])
+
+
+def test_grades_of_documents_the_model_has_not_seen(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents, ratings = jobs.table(spark, folder, "documents"), jobs.ratings(spark, folder)
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(3)) == 0
+    model = quality.train_grades(documents, ratings.where(~held_out))
+    graded = quality.with_grades(documents.join(ratings.where(held_out), "doc_id"), model)
+    kept = {r.grade: r.share for r in graded.groupBy("grade").agg(F.avg((F.col("tail_probability") >= 0.5).cast("int")).alias("share")).collect()}
+    assert kept[2] > 0.97
+    assert kept[1] < 0.1
+    assert kept[0] < 0.1
