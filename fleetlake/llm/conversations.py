@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import SPACES
+from fleetlake.llm.rows import record_batches
 
 EDITS = {"D": "delete", "I": "insert", "K": "keep", "R": "change role"}
 _BLANKS = SPACES.decode()
@@ -187,11 +188,6 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(itertools.islice(rows, 1024)):
-        yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*some, strict=True), schema, strict=True)], schema=schema)
-
-
 def _edit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Rows of ``EDITED_SCHEMA``; input sorted by ``again``, conversation and order of turns."""
     plans: list[tuple[bytes, bytes]] = []
@@ -269,7 +265,7 @@ def edited_turns(turns: DataFrame) -> DataFrame:
     roles and texts count as empty, turns without a conversation id form one
     conversation, and an empty table gives an empty result.
     """
-    return _in_order(turns).mapInArrow(lambda batches: _batches(_edit(batches), _EDITED), EDITED_SCHEMA)
+    return _in_order(turns).mapInArrow(lambda batches: record_batches(_edit(batches), _EDITED), EDITED_SCHEMA)
 
 
 def repair_reports(turns: DataFrame) -> DataFrame:
@@ -280,4 +276,4 @@ def repair_reports(turns: DataFrame) -> DataFrame:
     ``audit`` has a letter for each edit. ``repaired_sha256`` is of the lines
     ``role:text`` of the repaired conversation.
     """
-    return _in_order(turns).mapInArrow(lambda batches: _batches(_report(_edit(batches)), _REPORT), REPORT_SCHEMA)
+    return _in_order(turns).mapInArrow(lambda batches: record_batches(_report(_edit(batches)), _REPORT), REPORT_SCHEMA)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import decontaminate, exact, lines, packing, phrases, quality, similar, suffixes, warc
+from fleetlake.llm import alignment, decontaminate, exact, lines, packing, phrases, quality, similar, suffixes, warc
 from fleetlake.sources.tables import scan_parquet
 from fleetlake.sources.workspace import new_run_folder
 
@@ -76,3 +76,8 @@ def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of an earlier one, and a digest of the rest."""
     kept = phrases.drop_repeated_phrases(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens that two tokenizers make of each document correspond, and how usual that is in all of them."""
+    return alignment.alignment_report(table(spark, folder, "documents"))

@@ -1,7 +1,11 @@
-"""Which document a result belongs to, when ids may be missing or repeated."""
+"""Rows of documents: which one a result belongs to, and how Python code hands them back."""
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +23,9 @@ def keyed_texts(documents: DataFrame, id_column: str, text_column: str) -> DataF
         text.alias("text"),
         F.xxhash64(F.col(id_column), text).alias("row_key"),
     )
+
+
+def record_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 256) -> Iterator[pa.RecordBatch]:
+    """Gather rows into Arrow batches of ``size``."""
+    while some := list(itertools.islice(rows, size)):
+        yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*some, strict=True), schema, strict=True)], schema=schema)

@@ -1,9 +1,10 @@
-"""Byte-level BPE token ids, as the tokenizer files of a folder define them.
+"""Token ids and the bytes they stand for, as the tokenizer files of a folder define them.
 
-The folder holds one vocabulary in two forms: ``byte_bpe_50k.json`` for the
+The folder holds a byte-level BPE vocabulary in two forms: ``byte_bpe_50k.json`` for the
 tokenizers library and ``byte_bpe_50k.tiktoken`` for tiktoken. Both give the
 same ids; tiktoken is about five times faster and is tried first, and the
-other handles the rare texts that are too long for it.
+other handles the rare texts that are too long for it. ``piece_bpe_32k.model``
+is a vocabulary of pieces for the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import functools
 import os
 
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text before merging; words keep the space before them.
@@ -25,6 +27,8 @@ class Encoder:
         self._path = os.path.join(folder, name)
         with open(f"{self._path}.tiktoken", "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        #: The bytes of each token id.
+        self.pieces = sorted(ranks, key=ranks.__getitem__)
         self._fast = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
     @functools.cached_property
@@ -38,6 +42,41 @@ class Encoder:
         except ValueError:  # its pattern matcher gives up on extremely long stretches
             return self._plain.encode(text, add_special_tokens=False).ids
 
+    @functools.cached_property
+    def _literal(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(f"{self._path}.json")
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode_literally(self, text: str) -> list[int]:
+        """Token ids of a text in which the names of special tokens are text like any other."""
+        try:
+            return self._fast.encode_ordinary(text)
+        except ValueError:
+            return self._literal.encode(text, add_special_tokens=False).ids
+
+
+class PieceEncoder:
+    """Ids of pieces that cover a text and a space before it."""
+
+    def __init__(self, folder: str, name: str = "piece_bpe_32k"):
+        self._model = SentencePieceProcessor(model_file=os.path.join(folder, f"{name}.model"))
+        #: The bytes of each piece's id.
+        self.pieces = [self._bytes(i) for i in range(self._model.vocab_size())]
+
+    def _bytes(self, piece_id: int) -> bytes:
+        piece = self._model.id_to_piece(piece_id)
+        return bytes.fromhex(piece[3:5]) if self._model.is_byte(piece_id) else piece.replace("\u2581", " ").encode()
+
+    def encode_literally(self, text: str) -> list[int]:
+        return self._model.encode(text, num_threads=1)
+
+
+@functools.cache
+def piece_encoder(folder: str) -> PieceEncoder:
+    """The folder's pieces, loaded once in each Python process."""
+    return PieceEncoder(folder)
+
 
 @functools.cache
 def encoder(folder: str) -> Encoder:
