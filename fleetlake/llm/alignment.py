@@ -35,9 +35,9 @@ _COUNTED = pa.schema(
 _B_BITS = 32
 
 
-def ends(ids: list[int], pieces: list[bytes]) -> dict[int, int]:
+def ends(parts: list[bytes]) -> dict[int, int]:
     """From the byte at which each token ends to how many tokens there are up to it."""
-    return {end: i for i, end in enumerate(itertools.accumulate(len(pieces[token]) for token in ids), 1)}
+    return dict(zip(itertools.accumulate(map(len, parts)), itertools.count(1)))
 
 
 def align(text: str, folder: str) -> tuple[list[int], list[int], list[int], list[int]]:
@@ -49,10 +49,11 @@ def align(text: str, folder: str) -> tuple[list[int], list[int], list[int], list
     covered = b" " + text.encode()
     if text:
         a_ids, b_ids = a.encode_literally(" " + text), b.encode_literally(text)
-        if b"".join([a.pieces[i] for i in a_ids]) == covered == b"".join([b.pieces[i] for i in b_ids]):
-            a_ends, b_ends = ends(a_ids, a.pieces), ends(b_ids, b.pieces)
+        a_parts, b_parts = list(map(a.pieces.__getitem__, a_ids)), list(map(b.pieces.__getitem__, b_ids))
+        if b"".join(a_parts) == covered == b"".join(b_parts):
+            a_ends, b_ends = ends(a_parts), ends(b_parts)
             common = sorted(a_ends.keys() & b_ends.keys())
-            return a_ids, b_ids, [a_ends[end] for end in common], [b_ends[end] for end in common]
+            return a_ids, b_ids, list(map(a_ends.__getitem__, common)), list(map(b_ends.__getitem__, common))
     return [], [], [], []
 
 
@@ -87,12 +88,12 @@ def _counted(folder: str):
         numbers = itertools.count(TaskContext.get().partitionId() << 40)
         names = [str(i) for i in range(max(len(encoder(folder).pieces), len(piece_encoder(folder).pieces)))]
         for doc_id, a_ids, b_ids, a_cuts, b_cuts in _alignments(batches, folder):
-            groups = []
-            a = b = 0
-            for a_next, b_next in zip(a_cuts, b_cuts, strict=True):
-                groups.append(f"{','.join([names[i] for i in a_ids[a:a_next]])}|{','.join([names[i] for i in b_ids[b:b_next]])}")
-                a, b = a_next, b_next
-            links = Counter([(a_ids[i - 1] << _B_BITS) + b_ids[j - 1] for i, j in zip(a_cuts, b_cuts, strict=True)])
+            a_names, b_names = list(map(names.__getitem__, a_ids)), list(map(names.__getitem__, b_ids))
+            groups = [
+                f"{a_names[i - 1]}|{b_names[j - 1]}" if i - a == 1 == j - b else f"{','.join(a_names[a:i])}|{','.join(b_names[b:j])}"
+                for a, b, i, j in zip([0, *a_cuts], [0, *b_cuts], a_cuts, b_cuts)
+            ]
+            links = Counter([(a_ids[i - 1] << _B_BITS) + b_ids[j - 1] for i, j in zip(a_cuts, b_cuts)])
             digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
             yield next(numbers), doc_id, len(a_ids), len(b_ids), len(groups), digest, list(links), list(links.values())
 
