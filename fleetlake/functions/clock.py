@@ -29,6 +29,12 @@ def trip_duration(pickup: Column | str, dropoff: Column | str) -> Column:
     return (F.unix_timestamp(_col(dropoff)) - F.unix_timestamp(_col(pickup))) / F.lit(60)
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds of a wall-clock time since 1970, the same in every session time zone."""
+    fraction = F.date_part(F.lit("SECOND"), _col(ts)) % 1
+    return F.unix_timestamp(_col(ts)) * 1_000_000 + (fraction * 1_000_000).cast("long")
+
+
 def average_speed(distance: Column | str, minutes: Column | str) -> Column:
     """Miles per hour: ``distance / (minutes / 60)``; NULL for a zero duration."""
     minutes = _col(minutes)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import clean as cleaning
 from fleetlake.operators import conform as conforming
-from fleetlake.operators import dashboards, distances, joins, pricing, profile, reports
+from fleetlake.operators import dashboards, distances, joins, pricing, profile, reports, routes
 from fleetlake.plans import etl, loads, pricing_export, views
 from fleetlake.sources.workspace import new_run_folder
 from fleetlake.sources import catalog, feeds
@@ -415,6 +415,16 @@ def route_peak_hour(spark: SparkSession, data_folder: str) -> DataFrame:
     return dashboards.route_peak_hour(fact_from_raw(spark, data_folder))
 
 
+def fastest_zone_paths(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The fastest way between any two zones, by the mean times of observed trips."""
+    return routes.fastest_paths(routes.route_times(fact_from_raw(spark, data_folder)))
+
+
+def next_fare_wait(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How long cabs wait for the next fare where they dropped one off, by zone and hour."""
+    return routes.next_fare_wait(fact_from_raw(spark, data_folder))
+
+
 def subway_zone_overlay(spark: SparkSession, data_folder: str) -> DataFrame:
     """Pickups per zone and subway entrances as two labelled layers."""
     t = TripTables(spark, data_folder)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from fleetlake.operators import dashboards, distances, joins, pricing, profile, reports
+from fleetlake.operators import dashboards, distances, joins, pricing, profile, reports, routes
 from fleetlake.operators.conform import CONFORMED_TRIPS_SQL
 from fleetlake.plans import jobs, loads, views
 from fleetlake.sources import feeds
@@ -68,6 +68,7 @@ CASES = {
     "shortest_routes": (T(dashboards.SHORTEST_ROUTES_SQL), False),
     "route_peak_hour": (T(dashboards.ROUTE_PEAK_HOUR_SQL), False),
     "subway_zone_overlay": (T(dashboards.SUBWAY_ZONE_OVERLAY_SQL), False),
+    "next_fare_wait": (T(routes.NEXT_FARE_WAIT_SQL), False),
     "airport_zone_premium": (T(dashboards.AIRPORT_ZONE_PREMIUM_SQL), False),
     "zone_centroid_distances": (distances.ZONE_CENTROID_DISTANCES_SQL, False),
     "subway_distance_adjustment": (distances.SUBWAY_DISTANCE_ADJUSTMENT_SQL, False),
