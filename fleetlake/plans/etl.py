@@ -36,7 +36,7 @@ from fleetlake.sources.catalog import (
     FACT_TABLE,
     OUTLIER_TABLE,
     check_environment,
-    create_tables,
+    create_trip_tables,
     env_table,
     point_table_at,
 )
@@ -141,7 +141,7 @@ def run_trip_etl(
     """
     check_environment(env)
     layers = TripLayers(f"{root}/{env}", run=uuid.uuid4().hex[:12])
-    create_tables(spark, namespace, f"{root}/warehouse")
+    create_trip_tables(spark, namespace, f"{root}/warehouse", env)
     build_conformed_layer(yellow_raw, green_raw, layers.conformed)
     build_transformed_layers(spark, layers)
     fact_table = env_table(namespace, env, FACT_TABLE)

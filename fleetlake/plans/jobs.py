@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.operators import clean as cleaning
 from fleetlake.operators import conform as conforming
 from fleetlake.operators import dashboards, distances, joins, pricing, profile, reports, routes
-from fleetlake.plans import etl, loads, pricing_export, views
+from fleetlake.plans import etl, loads, pricing_export, views, warehouse
 from fleetlake.sources.workspace import new_run_folder
 from fleetlake.sources import catalog, feeds
 from fleetlake.sources.catalog import check_environment
@@ -476,6 +476,12 @@ def seed_dimensions(spark: SparkSession, data_folder: str) -> DataFrame:
     return catalog.seed_dimensions(spark, namespace, f"{root}/warehouse", t.zones(), t.code_lookups())
 
 
+def build_warehouse(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Build the production warehouse, with its stored views, and list its objects and their rows."""
+    root = new_run_folder(spark, "warehouse")
+    return warehouse.build_warehouse(spark, TripTables(spark, data_folder), root, _run_namespace(root))
+
+
 def publish_report_views(spark: SparkSession, data_folder: str, env: str = "dev") -> DataFrame:
     """Load ``env``'s tables, publish the seven reporting views over them, count their rows.
 

@@ -20,7 +20,7 @@ from fleetlake.sources.catalog import (
     create_table,
     read_csv_fields,
 )
-from fleetlake.sources.sinks import CSV_NULL, write_csv
+from fleetlake.sources.sinks import CSV_NULL, unescape_text, write_csv
 
 PRICING_VIEW = "borough_hr_pricing_view"
 
@@ -37,12 +37,12 @@ PRICE_EXPORT_SCHEMA = T.StructType(
 
 def read_price_csv(spark: SparkSession, path: str, schema: T.StructType = PRICE_EXPORT_SCHEMA) -> DataFrame:
     """Read an exported price CSV by position, skipping its header line."""
-    return spark.read.schema(schema).options(header=True, escape='"', nullValue=CSV_NULL).csv(path)
+    return unescape_text(spark.read.schema(schema).options(header=True, escape='"', nullValue=CSV_NULL, multiLine=True).csv(path))
 
 
 def load_price_table(spark: SparkSession, csv_path: str, table: str) -> DataFrame:
     """Replace ``table`` with the CSV's rows bound by position; return the rejected rows."""
-    fields = read_csv_fields(spark, csv_path, len(PRICE_TABLE_SCHEMA.fields), null_value=CSV_NULL)
+    fields = unescape_text(read_csv_fields(spark, csv_path, len(PRICE_TABLE_SCHEMA.fields), null_value=CSV_NULL))
     loaded, rejected = bind_csv_by_position(fields, PRICE_TABLE_SCHEMA)
     loaded.write.insertInto(table, overwrite=True)
     return rejected

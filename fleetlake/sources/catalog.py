@@ -58,17 +58,19 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
-def create_tables(spark: SparkSession, namespace: str, folder: str) -> None:
-    """Create the namespace and the typed trip, outlier, crash, subway and price tables.
-
-    Both environments get their own fact and outlier tables, each in its own
-    folder.
-    """
+def create_trip_tables(spark: SparkSession, namespace: str, folder: str, env: str) -> None:
+    """Create the namespace and one environment's fact and outlier tables, each in its own folder."""
     create_namespace(spark, namespace, f"{folder}/{namespace}.db")
-    tables = [(CRASH_TABLE, CRASH_SCHEMA), (SUBWAY_TABLE, SUBWAY_SCHEMA), (PRICE_TABLE, PRICE_TABLE_SCHEMA)]
-    for env, prefix in ENVIRONMENT_PREFIXES.items():
-        tables += [(prefix + FACT_TABLE, TRIP_SCHEMA), (prefix + OUTLIER_TABLE, TRIP_SCHEMA)]
-    for base, schema in tables:
+    for base in (FACT_TABLE, OUTLIER_TABLE):
+        name = env_table(namespace, env, base)
+        create_table(spark, name, TRIP_SCHEMA, f"{folder}/{namespace}.db/{name.removeprefix(namespace + '.')}")
+
+
+def create_tables(spark: SparkSession, namespace: str, folder: str) -> None:
+    """Create both environments' trip tables and the typed crash, subway and price tables."""
+    for env in ENVIRONMENT_PREFIXES:
+        create_trip_tables(spark, namespace, folder, env)
+    for base, schema in ((CRASH_TABLE, CRASH_SCHEMA), (SUBWAY_TABLE, SUBWAY_SCHEMA), (PRICE_TABLE, PRICE_TABLE_SCHEMA)):
         create_table(spark, f"{namespace}.{base}", schema, f"{folder}/{namespace}.db/{base}")
 
 
@@ -96,6 +98,10 @@ def _normal_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
 
+#: Column of rejected rows that names the target columns whose values did not convert.
+FAILED_COLUMNS = "failed_columns"
+
+
 def _convert(
     source: DataFrame, pairs: list[tuple[Column | None, T.StructField]], extra_failure: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -103,24 +109,20 @@ def _convert(
 
     ``pairs`` gives, for each target field, the source column bound to it or
     None. A row is rejected when a bound value is present but its conversion
-    is NULL, or when ``extra_failure`` holds.
+    is NULL, or when ``extra_failure`` holds. Rejected rows keep the source's
+    columns as delivered, with ``failed_columns`` naming what did not convert.
     """
     converted, failures = [], []
     for src, field in pairs:
-        if src is None:
-            converted.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        value = src.try_cast(field.dataType)
+        value = F.lit(None).cast(field.dataType) if src is None else src.try_cast(field.dataType)
         converted.append(value.alias(field.name))
-        failures.append(src.isNotNull() & value.isNull())
-    bad = extra_failure if extra_failure is not None else F.lit(False)
-    for f in failures:
-        bad = bad | f
-    flagged = source.select(*converted, bad.alias("__rejected"))
-    target_names = [f.name for _, f in pairs]
-    loaded = flagged.where(~F.col("__rejected")).select(*target_names)
-    rejected = flagged.where(F.col("__rejected")).select(*target_names)
-    return loaded, rejected
+        if src is not None:
+            failures.append(F.when(src.isNotNull() & value.isNull(), F.lit(field.name)))
+    failed = F.array_compact(F.array(*failures))
+    bad = F.size(failed) > 0
+    if extra_failure is not None:
+        bad = bad | extra_failure
+    return source.where(~bad).select(*converted), source.where(bad).withColumn(FAILED_COLUMNS, failed)
 
 
 def bind_by_name(source: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +130,7 @@ def bind_by_name(source: DataFrame, schema: T.StructType) -> tuple[DataFrame, Da
 
     Names match ignoring case and reading spaces as underscores; extra source
     columns are ignored and a target column without a source is NULL.
-    Rejected rows carry the target columns as far as they converted.
+    Rejected rows are as delivered, plus ``failed_columns``.
     """
     by_name = {_normal_name(f.name): f.name for f in source.schema.fields}
     pairs = []
@@ -162,8 +164,8 @@ def read_csv_fields(spark: SparkSession, path: str, width: int, header: bool = T
     A line with fewer or more fields than ``width`` gets its text in
     ``_corrupt_record``; as every field is selected downstream, the parser
     checks whole lines rather than only the columns a later query uses.
-    Line breaks inside quoted fields are not supported. Fields equal to
-    ``null_value`` are NULL.
+    Quoted fields may hold line breaks, so a file is read by one task; exports
+    consist of many files. Fields equal to ``null_value`` are NULL.
     """
     fields = [T.StructField(f"c{i}", T.StringType()) for i in range(width)]
     schema = T.StructType(fields + [T.StructField(CORRUPT_RECORD, T.StringType())])
@@ -172,6 +174,7 @@ def read_csv_fields(spark: SparkSession, path: str, width: int, header: bool = T
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)
         .option("nullValue", null_value)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
@@ -183,13 +186,15 @@ def bind_csv_by_position(fields: DataFrame, schema: T.StructType) -> tuple[DataF
     """``(loaded, rejected)`` from ``read_csv_fields`` output bound to ``schema`` by position.
 
     A row is rejected when its field count is wrong or a present value does
-    not convert to its column's type.
+    not convert to its column's type. Rejected rows hold the text of each
+    field under the target's name, and the whole line where the count is wrong.
     """
-    text = fields.drop(CORRUPT_RECORD)
-    if len(text.columns) != len(schema.fields):
-        raise ValueError(f"positional load needs {len(schema.fields)} fields, CSV has {len(text.columns)}")
-    pairs = [(F.col(name), field) for name, field in zip(text.columns, schema.fields)]
-    return _convert(fields, pairs, extra_failure=F.col(CORRUPT_RECORD).isNotNull())
+    names = [name for name in fields.columns if name != CORRUPT_RECORD]
+    if len(names) != len(schema.fields):
+        raise ValueError(f"positional load needs {len(schema.fields)} fields, CSV has {len(names)}")
+    named = fields.select(*[F.col(name).alias(field.name) for name, field in zip(names, schema.fields)], CORRUPT_RECORD)
+    pairs = [(F.col(field.name), field) for field in schema.fields]
+    return _convert(named, pairs, extra_failure=F.col(CORRUPT_RECORD).isNotNull())
 
 
 def load_skip_bad_rows(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:

@@ -11,10 +11,12 @@ execution rather than left to one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -77,15 +79,28 @@ def write_flat(df: DataFrame, path: str) -> None:
 CSV_NULL = "\\N"
 
 
+def _mark_text(df: DataFrame, mark: Callable[[Column], Column]) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({name: mark(F.col(f"`{name}`")) for name in texts})
+
+
+def unescape_text(df: DataFrame) -> DataFrame:
+    """Take away the backslash that ``write_csv`` puts before text that begins with one."""
+    return _mark_text(df, lambda text: F.when(text.startswith("\\\\"), F.substring(text, F.lit(2), F.length(text))).otherwise(text))
+
+
 def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
     """Replace a CSV export at ``path`` with a header row.
 
     ``header`` renames the columns for display (names may hold spaces).
-    Fields holding a comma or quote are double-quoted, quotes doubled. Text is
-    kept as given, with its blanks; NULL is written as CSV_NULL, so that it
-    differs from empty text.
+    Fields holding a comma, quote or line break are double-quoted, quotes
+    doubled. Text is kept as given, with its blanks. NULL is written as
+    CSV_NULL; text that begins with a backslash gets another one, so that none
+    is taken for NULL (``unescape_text`` undoes this). Read such files with
+    ``multiLine``.
     """
-    out = df.toDF(*header) if header is not None else df
+    escaped = _mark_text(df, lambda text: F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text))
+    out = escaped.toDF(*header) if header is not None else escaped
     (
         out.write.mode("overwrite")
         .options(header=True, quote='"', escape='"', nullValue=CSV_NULL)

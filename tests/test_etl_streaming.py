@@ -33,7 +33,7 @@ def test_full_refresh_environments(spark, sf_small, scratch):
         etl.run_trip_etl(spark, t.yellow(), t.green(), scratch, "etl_ns", "test")
     dev = etl.run_trip_etl(spark, t.yellow(), t.green(), scratch, "etl_ns", "dev")
     first = _rows(dev)
-    assert spark.table(env_table("etl_ns", "prod", FACT_TABLE)).count() == 0
+    assert not spark.catalog.tableExists(env_table("etl_ns", "prod", FACT_TABLE))
     assert not os.path.exists(f"{scratch}/prod")
     expected = _rows(clean_trips(conform_trip_feeds(t.yellow(), t.green())))
     assert len(first) == len(expected)

@@ -8,7 +8,7 @@ import pytest
 
 from fleetlake.operators import dashboards, distances, joins, pricing, profile, reports, routes
 from fleetlake.operators.conform import CONFORMED_TRIPS_SQL
-from fleetlake.plans import jobs, loads, views
+from fleetlake.plans import jobs, loads, views, warehouse
 from fleetlake.sources import feeds
 from fleetlake.trip_sql import with_trip_relations
 from tests.compare import assert_same, duckdb_over
@@ -82,6 +82,7 @@ CASES = {
     "monthly_trip_volume": (T(profile.MONTHLY_TRIP_VOLUME_SQL), True),
     "repeat_histogram": (profile.REPEAT_HISTOGRAM_SQL, False),
     "check_feed_schemas": (feeds.CHECK_FEED_SCHEMAS_SQL, False),
+    "build_warehouse": (warehouse.BUILD_WAREHOUSE_SQL, False),
     "publish_report_views": (views.PUBLISH_REPORT_VIEWS_SQL, False),
     "outlier_rate_by_zone": (T(reports.OUTLIER_RATE_BY_ZONE_SQL), False),
 }
