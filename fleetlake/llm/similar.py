@@ -12,7 +12,7 @@ sketches, and their whole sets decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +38,11 @@ SLICE_SCHEMA = "slice long, set_key long, spare int"
 _SLICE_COLUMNS = ["slice", "set_key", "spare"]
 #: ``spare`` of a slice by which a set is to be compared with any other.
 ALWAYS = 1 << 29
-SKETCH_SCHEMA = "set_key long, n long, bits binary, shingles binary"
+SKETCH_SCHEMA = "set_key long, n long, bits binary, short binary"
+WHOLE_SCHEMA = "set_key long, shingles binary"
 STAR_ROUNDS = 2
-#: Sketches have two to the power of this many bits at least.
-SKETCH_BITS = 11
+#: Numbers of bits that the sketches compared within slices may have; a set gets no more than its size needs.
+WIDTHS = (512, 1024, 2048)
 
 
 def shingle_sets(data: np.ndarray, begins: np.ndarray, length: int) -> Iterator[np.ndarray]:
@@ -160,10 +161,16 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
     """One bit for each remainder of the hashes: whether an odd number of shingles has it."""
-    bits = 1 << max(SKETCH_BITS, (4 * len(shingles)).bit_length())
+    bits = 1 << max(WIDTHS[-1].bit_length() - 1, (4 * len(shingles)).bit_length())
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
+def short_sketch(n: int, bits: bytes) -> bytes:
+    """A sketch folded to the least of ``WIDTHS`` that still tells unrelated sets of n shingles apart."""
+    width = next((w for w in WIDTHS if 4 * w >= 3 * n), WIDTHS[-1])
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, width // 64), axis=0).tobytes()
+
+
 def hamming(a: bytes, b: bytes) -> int:
     """Differing bits of two sketches, the longer one folded to the length of the other."""
     short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
@@ -174,13 +181,22 @@ def hamming(a: bytes, b: bytes) -> int:
 def _sketches(length: int):
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            rows = [(len(s), bit_sketch(s), s.tobytes()) for s in shingle_sets(*utf8(batch.column(1)), length)]
-            n, bits, shingles = zip(*rows, strict=True)
-            yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(bits, pa.binary()), pa.array(shingles, pa.binary())], names=["set_key", "n", "bits", "shingles"])
+            sizes, bits = zip(*[(len(s), bit_sketch(s)) for s in shingle_sets(*utf8(batch.column(1)), length)], strict=True)
+            short = list(map(short_sketch, sizes, bits))
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(bits, pa.binary()), pa.array(short, pa.binary())], names=["set_key", "n", "bits", "short"])
 
     return sketches
 
 
+def _whole_sets(length: int):
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = [s.tobytes() for s in shingle_sets(*utf8(batch.column(1)), length)]
+            yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], names=["set_key", "shingles"])
+
+    return whole
+
+
 def _sizes_allow(n: str, other_n: str, similarity: float) -> F.Column:
     return F.least(n, other_n) >= similarity * F.greatest(n, other_n) - 1e-9
 
@@ -194,8 +210,13 @@ def near_pairs(sets: pa.Table, similarity: float) -> np.ndarray:
     most_apart = (1 - similarity) / (1 + similarity)
     slice_, keys, component, spare, n = (sets.column(c).to_numpy() for c in ("slice", "set_key", "component", "spare", "n"))
     bits = sets.column("bits").to_pylist()
-    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, (1 << SKETCH_BITS) // 64), axis=0) for b in bits])
-    coarse = np.bitwise_xor.reduce(folded.reshape(len(keys), 4, -1), axis=1)  # a quarter as long, and looked at first
+    widths = np.array([8 * len(b) for b in bits])
+    folded = {width: np.zeros((len(keys) if (widths >= width).any() else 0, width // 64), np.uint64) for width in WIDTHS}
+    for width in WIDTHS:
+        rows = np.flatnonzero(widths == width)
+        own = np.frombuffer(b"".join([bits[row] for row in rows]), np.uint64)
+        for narrower in WIDTHS[: WIDTHS.index(width) + 1] if len(rows) else ():
+            folded[narrower][rows] = np.bitwise_xor.reduce(own.reshape(len(rows), width // narrower, -1), axis=1)
     found = [np.zeros((2, 0), np.int64)]
     for k in range(1, len(keys)):
         i = np.flatnonzero(slice_[k:] == slice_[:-k])
@@ -205,9 +226,12 @@ def near_pairs(sets: pa.Table, similarity: float) -> np.ndarray:
         allowed = (component[i] != component[j]) & (spare[i] + spare[j] >= 0)
         allowed &= np.minimum(n[i], n[j]) >= similarity * np.maximum(n[i], n[j]) - 1e-9
         i, j = i[allowed], j[allowed]
-        for sketches in (coarse, folded):
-            near = np.bitwise_count(sketches[i] ^ sketches[j]).sum(axis=1, dtype=np.int64) <= most_apart * (n[i] + n[j]) + 1e-9
-            i, j = i[near], j[near]
+        for width, sketches in folded.items():  # narrow ones first; pairs with a narrower sketch have been decided
+            at = np.flatnonzero(np.minimum(widths[i], widths[j]) >= width)
+            apart = np.bitwise_count(sketches[i[at]] ^ sketches[j[at]]).sum(axis=1, dtype=np.int64)
+            keep = np.ones(len(i), bool)
+            keep[at] = apart <= most_apart * (n[i[at]] + n[j[at]]) + 1e-9
+            i, j = i[keep], j[keep]
         found.append(np.sort(np.stack([keys[i], keys[j]]), axis=0))
     return np.unique(np.concatenate(found, axis=1), axis=1)
 
@@ -236,16 +260,18 @@ def _near(similarity: float):
     return near
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs (node, other) whose whole sets are similar."""
+def _verified(pairs: DataFrame, whole_sets: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Those of the stored pairs (node, other) whose whole sets are similar; only these sets are made."""
 
     def similar(shingles: bytes, other_shingles: bytes) -> bool:
         a, b = np.frombuffer(shingles, np.uint64), np.frombuffer(other_shingles, np.uint64)
         shared = len(np.intersect1d(a, b, assume_unique=True))
         return shared >= similarity * (len(a) + len(b) - shared) - 1e-9
 
+    sets = whole_sets(pairs.select(F.explode(F.array("node", "other")).alias("set_key")).distinct())
+
     def side(name: str) -> DataFrame:
-        return sketches.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+        return sets.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_shingles"))
 
     whole = pairs.join(side("node"), "node").join(side("other"), "other")
     return whole.where(F.udf(similar, "boolean", useArrow=True)("node_shingles", "other_shingles")).select("node", "other")
@@ -272,7 +298,7 @@ def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
     return found.select("set_key", "n", F.coalesce("component", "set_key").alias("component"), F.inline("slices"))
 
 
-def _linked(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame | None:
+def _linked(members: DataFrame, sketches: DataFrame, whole_sets: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame | None:
     """Components of the sets that share slices (slice, set_key), or None without any link.
 
     A slice's sets are first compared with the one that has most to spare,
@@ -293,12 +319,12 @@ def _linked(members: DataFrame, sketches: DataFrame, similarity: float) -> DataF
             break
         last = round_ == STAR_ROUNDS or pairs_left <= 4 * rows
         if last:
-            sketched = members.select("slice", "set_key", "component", "spare").join(sketches.select("set_key", "n", "bits"), "set_key")
+            sketched = members.select("slice", "set_key", "component", "spare").join(sketches.select("set_key", "n", F.col("short").alias("bits")), "set_key")
             pairs = sketched.repartition("slice").sortWithinPartitions("slice").mapInArrow(_near(similarity), "node long, other long").distinct()
         else:
             starred = members.where("component != pivot.component").where(_sizes_allow("n", "pivot.n", similarity))
             pairs = _close(starred.select(F.col("set_key").alias("node"), F.col("pivot.set_key").alias("other")).distinct(), sketches, similarity)
-        links = materialize(_verified(materialize(pairs, "close-pairs"), sketches, similarity), "links")
+        links = materialize(_verified(materialize(pairs, "close-pairs"), whole_sets, similarity), "links")
         known = components.select("node", F.col("component").alias("other")) if components is not None else links.limit(0)
         components = materialize(connected_components(links.unionByName(known)), "set-components")
         if last:
@@ -338,7 +364,13 @@ def near_duplicate_groups(
     classes = materialize(filled.groupBy("set_key").agg(F.min("doc_id").alias("least_doc"), F.min("row_key").alias("row_key"), F.max("n_shingles").alias("n")), "set-classes")
     wanted = met.select("set_key").distinct().join(classes, "set_key").select("set_key", "row_key")
     sketches = materialize(texts.join(wanted, "row_key").select("set_key", "text").mapInArrow(_sketches(length), SKETCH_SCHEMA).dropDuplicates(["set_key"]), "set-sketches")
-    components = _linked(met.join(classes.select("set_key", "n"), "set_key"), sketches, similarity)
+
+    def whole_sets(wanted: DataFrame) -> DataFrame:
+        rows = materialize(wanted.join(classes, "set_key").select("set_key", "row_key"), "close-sets")
+        made = texts.join(rows, "row_key").select("set_key", "text").mapInArrow(_whole_sets(length), WHOLE_SCHEMA)
+        return materialize(made.dropDuplicates(["set_key"]), "whole-sets")
+
+    components = _linked(met.join(classes.select("set_key", "n"), "set_key"), sketches, whole_sets, similarity)
     if components is not None:
         linked = classes.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
         least = linked.groupBy("component").agg(F.min("least_doc").alias("component_id"))
