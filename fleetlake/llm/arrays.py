@@ -2,7 +2,9 @@
 
 All functions work on the concatenated UTF-8 bytes of many texts at once.
 Fingerprints are polynomials over a fixed table of random values, modulo
-2**64, so the fingerprint of any stretch follows from running sums.
+2**64, so the fingerprint of any stretch follows from running sums. Such a
+polynomial can't tell some regular strings of a thousand bytes apart, so long
+words get a hash of their own.
 """
 
 from __future__ import annotations
@@ -11,12 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: The ASCII characters that end a word: space, and tab to carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 PIECE = 1 << 18
+#: Words of more bytes than this are hashed one by one; they are rare.
+LONG_WORD = 64
 #: Texts are handled in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 2 << 20
 
@@ -98,6 +103,9 @@ class Words:
         #: Index of each text's first word (one more entry than texts).
         self.firsts = np.searchsorted(self.starts, begins)
         self.hashes = self._fingerprints(data, values)
+        for i in np.flatnonzero(self.ends - self.starts > LONG_WORD).tolist():
+            word = data[self.starts[i] : self.ends[i]].tobytes()
+            self.hashes[i] = xxhash.xxh3_64_intdigest(word.lower() if lower else word)
 
     def _fingerprints(self, data: np.ndarray, values: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(self.starts), np.uint64)

@@ -7,6 +7,8 @@ length. The plan follows the linear grouping scheme: long lengths are rounded
 up within groups of equal cardinality, which leaves few sizes; combinations of
 these sizes that fill a sequence best are used as often as they can be; the
 actual documents take their places; short pieces then go where they fit best.
+How many groups and which lengths count as long matters for the outcome, so a
+few settings are planned and the one with the fewest sequences is used.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ _NUMBERED = _PIECES.append(pa.field("task", pa.int32())).append(pa.field("within
 NUMBERED_SCHEMA = PIECE_SCHEMA + ", task int, within long"
 PLACED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
 
+#: Groups of long lengths, and the share of a sequence above which a length is long. With one half, a
+#: sequence takes one long piece and the plan is never worse than best-fit decreasing.
+SETTINGS = ((256, 0.5), (256, 0.25), (1024, 0.25))
+
 
 def cut_points(n_tokens: int, size: int) -> list[int]:
     """Where the pieces of a document start and end; only the first may be shorter than ``size``."""
@@ -104,6 +110,16 @@ def plan_packing(counts: np.ndarray, size: int, groups: int = 256, long_share: f
     return plan
 
 
+def n_sequences(plan: list[tuple[int, int, int, int, int]]) -> int:
+    """How many sequences a plan fills."""
+    return max((first + count for _, _, count, first, _ in plan), default=0)
+
+
+def best_plan(counts: np.ndarray, size: int) -> list[tuple[int, int, int, int, int]]:
+    """The plan with the fewest sequences of all ``SETTINGS``."""
+    return min((plan_packing(counts, size, groups, long_share) for groups, long_share in SETTINGS), key=n_sequences)
+
+
 def _best_pattern(sizes: list[int], available: dict[int, int], size: int) -> list[int]:
     """The longest size and those others that together fill a sequence best."""
     start = max(sizes)
@@ -195,6 +211,6 @@ def pack_documents(
     counts = np.zeros(size + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # at most ``size`` rows
         counts[length] = n
-    plan = np.array(sorted(plan_packing(counts, size)), np.int64).reshape(-1, 5)
+    plan = np.array(sorted(best_plan(counts, size)), np.int64).reshape(-1, 5)
     placed = _ranked(pieces).mapInArrow(_place(plan), PLACED_SCHEMA)
     return placed if keep_ids else placed.drop("ids")

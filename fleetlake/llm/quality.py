@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LETTERS = bytes(c for c in range(256) if c >= 128 or chr(c).isalpha())
@@ -122,8 +122,9 @@ def train_grades(
         return text_features(text, bits).tobytes()
 
     rows = (
-        documents.join(F.broadcast(sample), F.col(id_column) == F.col("rated_id"))
-        .select("grade", features(F.coalesce(F.col(text_column), F.lit(""))).alias("features"), F.col("rated_id"))
+        documents.select(F.col(id_column).alias("document_id"), F.coalesce(F.col(text_column), F.lit("")).alias("document_text"))
+        .join(F.broadcast(sample), F.col("document_id") == F.col("rated_id"))
+        .select("grade", features("document_text").alias("features"), "rated_id")
         .orderBy("rated_id", "grade", "features")
         .limit(2 * most_rows)  # ids may be repeated
         .collect()
@@ -131,12 +132,10 @@ def train_grades(
     return fit_grades([np.frombuffer(r.features, np.int32) for r in rows], np.array([r.grade for r in rows], int), bits)
 
 
-def with_grades(documents: DataFrame, model: GradeModel, text_column: str = "text", least_grade: int | None = None) -> DataFrame:
-    """Add ``expected_grade`` and ``tail_probability`` = P(grade >= ``least_grade``) to every row.
+def grade_scores(model: GradeModel, text_column: str = "text", least_grade: int | None = None) -> Column:
+    """A struct of each text's ``expected`` grade and ``tail`` = P(grade >= ``least_grade``), by default of the best grade.
 
-    ``least_grade`` defaults to the best grade. A null text is scored like an
-    empty one. Columns of these two names that ``documents`` already has are
-    replaced.
+    A null text is scored like an empty one.
     """
     level = (len(model.thresholds) if least_grade is None else least_grade) - 1
 
@@ -145,9 +144,16 @@ def with_grades(documents: DataFrame, model: GradeModel, text_column: str = "tex
         above = model.above(text)
         return float(above.sum()), float(above[level])
 
-    scored = score(F.coalesce(F.col(text_column), F.lit("")))
+    return score(F.coalesce(F.col(text_column), F.lit("")))
+
+
+def with_grades(documents: DataFrame, model: GradeModel, text_column: str = "text", least_grade: int | None = None) -> DataFrame:
+    """Add ``expected_grade`` and ``tail_probability``, the two scores of ``grade_scores``, to every row.
+
+    Columns of these two names that ``documents`` already has are replaced.
+    """
     return (
-        documents.withColumn("tail_probability", scored)
+        documents.withColumn("tail_probability", grade_scores(model, text_column, least_grade))
         .withColumn("expected_grade", F.col("tail_probability.expected"))
         .withColumn("tail_probability", F.col("tail_probability.tail"))
     )

@@ -49,3 +49,9 @@ def same_rows(found: DataFrame, expected: list[tuple]) -> None:
     differ = [pair for pair in zip(rows, expected, strict=False) if pair[0] != pair[1]]
     assert not differ, differ[:3]
     assert len(rows) == len(expected)
+
+
+def regular_words() -> tuple[str, str]:
+    """Two words of 1,024 letters (abba baab ...) that no polynomial modulo a power of two tells apart."""
+    letters = [i.bit_count() % 2 for i in range(1024)]
+    return "".join("ab"[x] for x in letters), "".join("ba"[x] for x in letters)

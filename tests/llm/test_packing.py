@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fleetlake.llm.packing import cut_points, pack_documents, plan_packing
+from fleetlake.llm.packing import best_plan, cut_points, n_sequences, pack_documents, plan_packing
 from tests.llm.samples import documents, odd_texts, stored_texts
 
 
@@ -54,3 +54,21 @@ def test_plan_places_everything_close_to_the_bound(low, high, count):
     per_sequence = 1024 // low if high - low <= 60 or low > 512 else None
     bound = -(-count // per_sequence) if per_sequence else -(-int(lengths.sum()) // 1024)
     assert len(filled) <= 1.02 * bound + 1
+
+
+def best_fit_decreasing(lengths, size):
+    """Sequences that plain best-fit decreasing takes."""
+    free = np.zeros(0, int)
+    for n in sorted(lengths.tolist(), reverse=True):
+        fits = np.flatnonzero(free >= n)
+        if len(fits):
+            free[fits[free[fits].argmin()]] -= n
+        else:
+            free = np.append(free, size - n)
+    return len(free)
+
+
+@pytest.mark.parametrize("low, high", [(1, 1025), (200, 700), (250, 400), (1, 60), (340, 345)])
+def test_no_more_sequences_than_best_fit_decreasing(low, high):
+    lengths = np.random.default_rng(low).integers(low, high, 3000)
+    assert n_sequences(best_plan(np.bincount(lengths, minlength=1025), 1024)) <= best_fit_decreasing(lengths, 1024)

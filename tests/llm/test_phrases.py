@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.llm.phrases import drop_repeated_phrases
-from tests.llm.samples import documents, odd_texts, same_rows, stored_texts
+from tests.llm.samples import documents, odd_texts, regular_words, same_rows, stored_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LEAST = -(1 << 63)
@@ -38,3 +38,8 @@ HOT = [(i, f"{i} {i + 1} x{i} {COMMON} y{i % 7} {i} z") for i in range(400)]
 def test_phrases_of_earlier_documents_go(spark, rows, most_contents):
     kept = drop_repeated_phrases(documents(spark, rows), most_contents=most_contents)
     same_rows(kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256)), brute_force(rows))
+
+
+def test_regular_long_words_are_told_apart(spark):
+    rows = [(i, " ".join([*(f"w{k}" for k in range(6)), word, *(f"v{k}" for k in range(6))])) for i, word in enumerate(regular_words())]
+    assert drop_repeated_phrases(documents(spark, rows)).agg(F.sum("n_removed")).first()[0] == 0

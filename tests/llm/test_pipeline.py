@@ -1,9 +1,11 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetlake.llm import jobs, quality
+from tests.llm.samples import odd_texts
 
 
 def test_stages_keep_columns_and_pack_what_is_left(spark):
@@ -39,3 +41,36 @@ def test_grades_of_documents_the_model_has_not_seen(spark):
     assert kept[2] > 0.97
     assert kept[1] < 0.1
     assert kept[0] < 0.1
+
+
+@pytest.mark.parametrize("rows", [odd_texts(), []], ids=["odd", "empty"])
+def test_stages_leave_other_columns_alone(spark, rows):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    names = ["row_key", "kept_text", "grade", "tail_probability", "expected_grade", "n_dropped", "component_id", "contaminated"]
+    schema = "doc_id long, text string, n_chars long, " + ", ".join(f"{name} string" for name in names)
+    docs = spark.createDataFrame([(i, t, None, *(f"{name} of {i}" for name in names)) for i, t in rows], schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        # Each stage gets all rows: the classifier would leave few of these texts.
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert all(r[column] == f"{column} of {r.doc_id}" for r in found for column in names)
+        if name == "repeated lines":
+            assert len(found) == len(rows)
+            assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in found)
+        if name == "near duplicates" and rows:
+            assert len({(r.doc_id, r.text) for r in found}) == len(found) < len(rows)
+    assert corpus_pipeline.pack_sequences(spark, docs, folder).select("doc_id").distinct().count() == len({i for i, _ in rows})
+
+
+def test_ratings_of_documents_with_clashing_columns(spark):
+    # Made-up texts, rated by the word they hold.
+    rows = [(i, None if i == 3 else f"{'fine' if i % 2 else 'poor'} text {i}", "x", i) for i in range(60)]
+    docs = spark.createDataFrame([*rows, rows[5], (None, "fine", "x", 0), (99, "", "x", 0)], "doc_id long, text string, grade string, rated_id long")
+    ratings = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(None, 1), (7, None), (5, 1)], "doc_id long, grade int")
+    model = quality.train_grades(docs, ratings, bits=12)
+    graded = {r.doc_id: r for r in quality.with_grades(docs, model).collect()}
+    assert graded[11].tail_probability > 0.5 > graded[12].tail_probability
+    assert graded[11].grade == "x" and graded[99].tail_probability == graded[3].tail_probability
+    none = quality.train_grades(docs.limit(0), ratings.limit(0), bits=12)
+    assert quality.with_grades(docs, none).where("tail_probability < 0.5").isEmpty()

@@ -6,7 +6,7 @@ import pytest
 
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.similar import bit_sketch, hamming, near_duplicate_groups, sketch_slices
-from tests.llm.samples import documents, odd_texts, same_rows, stored_texts
+from tests.llm.samples import documents, odd_texts, regular_words, same_rows, stored_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -60,6 +60,11 @@ def test_groups_match_all_pairs(spark, rows):
     same_rows(near_duplicate_groups(documents(spark, rows)).drop("row_key"), brute_force(rows))
 
 
+def test_regular_long_words_are_told_apart(spark):
+    rows = [(i, f"a b {word} c d") for i, word in enumerate(regular_words())]
+    same_rows(near_duplicate_groups(documents(spark, rows)).drop("row_key"), [(0, 1, 0), (1, 1, 1)])
+
+
 def test_similar_sets_always_share_a_slice():
     rng = np.random.default_rng(11)
     none = np.zeros(0, np.uint64)
