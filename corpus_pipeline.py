@@ -16,39 +16,66 @@ from fleetlake.llm import decontaminate, jobs, lines, packing, quality, similar
 from fleetlake.sources.workspace import materialize
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents with the key by which the operators tell rows apart."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with the key by which the operators tell rows apart, and the name of its column."""
+    key = _free_name(docs, "row_key")
+    return docs.withColumn(key, F.xxhash64("doc_id", F.coalesce("text", F.lit("")))), key
 
 
 def keep_fit_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier takes for toxic or of low quality."""
+    """Drop documents that the quality classifier takes for toxic or of low quality.
+
+    A null text is graded like an empty one. Repeated rows get the same grade, so all stay or all go.
+    """
     model = quality.train_grades(jobs.table(spark, folder, "documents"), jobs.ratings(spark, folder))
-    return quality.with_grades(docs, model).where("tail_probability >= 0.5").select(docs.columns)
+    return docs.where(quality.grade_scores(model)["tail"] >= 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that recur across documents, and count characters anew."""
-    kept = lines.drop_repeated_lines(docs).where("n_dropped > 0").dropDuplicates(["row_key"]).select("row_key", F.col("text").alias("kept_text"))
-    text = F.coalesce("kept_text", "text")
-    return _keyed(docs).join(kept, "row_key", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    """Remove lines that recur across documents, and count characters anew.
+
+    Every row stays, repeated ones too. A null text stays null.
+    """
+    keyed, key = _keyed(docs)
+    shorter = _free_name(docs, "kept_text")
+    found = lines.drop_repeated_lines(docs).where("n_dropped > 0").dropDuplicates(["row_key"])
+    text = F.coalesce(shorter, "text")
+    joined = keyed.join(found.select(F.col("row_key").alias(key), F.col("text").alias(shorter)), key, "left")
+    return joined.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = similar.near_duplicate_groups(docs)
-    kept = groups.where("doc_id <=> component_id").select("row_key").distinct()
-    return _keyed(docs).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows with the same id and text one stays. Different texts under that
+    smallest id all stay, as do those without an id in a group that has none.
+    Documents without words are in no group and stay.
+    """
+    keyed, key = _keyed(docs)
+    kept = similar.near_duplicate_groups(docs).where("doc_id <=> component_id").select(F.col("row_key").alias(key)).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat a notable share of benchmark text."""
+    """Drop documents that repeat a notable share of benchmark text.
+
+    Documents without words, null texts among them, stay. Repeated rows all stay or all go.
+    """
+    keyed, key = _keyed(docs)
     found = decontaminate.find_benchmark_text(docs, jobs.table(spark, folder, "benchmark"))
-    return _keyed(docs).join(found.where("contaminated").select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
+    return keyed.join(found.where("contaminated").select(F.col("row_key").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the remaining documents in training sequences."""
+    """Place the remaining documents in training sequences; a null or empty text takes one token, repeated rows are packed each."""
     return packing.pack_documents(docs)
 
 
