@@ -68,16 +68,20 @@ def shortest_routes(fact: DataFrame, zones: DataFrame) -> DataFrame:
     without a zone row. Rows are ordered by the least distance, then the mean
     distance, then the ids.
     """
+    # Conditional aggregates instead of a filter, so that these trips and those behind the
+    # mean for imputed distances are the same and are deduplicated once.
+    timed = F.col("trip_duration") > 0
+    distance, duration = F.when(timed, F.col("trip_distance")), F.when(timed, F.col("trip_duration"))
     routes = (
-        fact.where(F.col("trip_duration") > 0)
-        .groupBy("pulocationid", "dolocationid")
+        fact.groupBy("pulocationid", "dolocationid")
         .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            F.min("trip_distance").alias("min_trip_distance"),
-            F.avg("trip_distance").alias("avg_trip_distance"),
-            F.min("trip_duration").alias("min_trip_duration"),
-            F.avg("trip_duration").alias("avg_trip_duration"),
+            F.count_if(timed).alias("trip_count"),
+            F.min(distance).alias("min_trip_distance"),
+            F.avg(distance).alias("avg_trip_distance"),
+            F.min(duration).alias("min_trip_duration"),
+            F.avg(duration).alias("avg_trip_duration"),
         )
+        .where("trip_count > 0")
     )
     names = zones.select("locationid", "zone")
     pu = names.select(F.col("locationid").alias("pu_id"), F.col("zone").alias("pickup_zone"))

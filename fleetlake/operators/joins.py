@@ -17,10 +17,15 @@ def join_pickup_zone(trips: DataFrame, zones: DataFrame, keep_unmatched: bool =
 
     Unmatched trips are dropped unless ``keep_unmatched`` is set, in which
     case they get NULL labels.
+
+    The null-safe comparison gives the same rows as a plain one, since zones
+    without an id are left out. A plain one would make Spark filter null ids
+    before the trips are deduplicated, and the mean for imputed distances,
+    which needs those trips too, could then not share that step.
     """
-    z = zones.select("locationid", "borough", "zone")
+    z = zones.select("locationid", "borough", "zone").where("locationid IS NOT NULL")
     how = "left" if keep_unmatched else "inner"
-    return trips.join(z, trips["pulocationid"] == z["locationid"], how).drop("locationid")
+    return trips.join(z, trips["pulocationid"].eqNullSafe(z["locationid"]), how).drop("locationid")
 
 
 def decode_trip_codes(

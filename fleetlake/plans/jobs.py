@@ -11,11 +11,13 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import clean as cleaning
 from fleetlake.operators import conform as conforming
-from fleetlake.operators import dashboards, distances, joins, pricing, profile, reports, routes
+from fleetlake.operators import dashboards, distances, forecast, joins, pricing, profile, reports, routes
 from fleetlake.plans import etl, loads, pricing_export, views, warehouse
 from fleetlake.sources.workspace import new_run_folder
 from fleetlake.sources import catalog, feeds
@@ -425,6 +427,17 @@ def next_fare_wait(spark: SparkSession, data_folder: str) -> DataFrame:
     return routes.next_fare_wait(fact_from_raw(spark, data_folder))
 
 
+# First day whose trips count for the registered forecast, and the month that it foresees.
+FORECAST_FROM = date(2023, 9, 1)
+FORECAST_MONTH = date(2024, 5, 1)
+
+
+def forecast_zone_demand(spark: SparkSession, data_folder: str, first_day: date = FORECAST_FROM, month: date = FORECAST_MONTH) -> DataFrame:
+    """Rides to expect per pickup zone, date and hour of a month, beside those that took place."""
+    t = TripTables(spark, data_folder)
+    return forecast.forecast_zone_demand(fact_from_raw(spark, data_folder), t.zones(), first_day, month)
+
+
 def subway_zone_overlay(spark: SparkSession, data_folder: str) -> DataFrame:
     """Pickups per zone and subway entrances as two labelled layers."""
     t = TripTables(spark, data_folder)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from fleetlake.plans import jobs
 
 
@@ -60,3 +62,11 @@ def test_conformed_read_prunes_partition_folders(spark, sf_small, scratch):
     etl.build_conformed_layer(t.yellow(), t.green(), path)
     plan = _plan(etl.scan_conformed_valid_years(spark, path))
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.distance_by_borough, jobs.borough_trip_stats, jobs.shortest_routes])
+def test_mean_for_imputed_distances_shares_the_deduplicated_trips(spark, sf_small, job):
+    report = job(spark, sf_small)
+    report.collect()
+    final = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") == 2  # one for each feed
