@@ -25,7 +25,7 @@ from fleetlake.sources.catalog import check_environment
 from fleetlake.sources.sinks import write_flat
 from fleetlake.sources.tables import TripTables
 from fleetlake.streaming import collisions as collision_streams
-from fleetlake.streaming import trips as trip_streams
+from fleetlake.streaming import landing
 
 
 def _run_namespace(run_folder: str) -> str:
@@ -520,7 +520,7 @@ def stream_conform_trips(spark: SparkSession, data_folder: str) -> DataFrame:
     t = TripTables(spark, data_folder)
     root = new_run_folder(spark, "stream-conform")
     yellow, green = t.stream_path("yellow_tripdata"), t.stream_path("green_tripdata")
-    return trip_streams.stream_conform_trips(spark, yellow, green, f"{root}/conformed", f"{root}/checkpoint")
+    return landing.stream_conform_trips(spark, yellow, green, f"{root}/conformed", f"{root}/checkpoint")
 
 
 def stream_outlier_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -528,7 +528,7 @@ def stream_outlier_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     t = TripTables(spark, data_folder)
     root = new_run_folder(spark, "stream-outliers")
     yellow, green = t.stream_path("yellow_tripdata"), t.stream_path("green_tripdata")
-    return trip_streams.stream_outlier_alerts(spark, yellow, green, f"{root}/outliers", f"{root}/checkpoint")
+    return landing.stream_outlier_alerts(spark, yellow, green, f"{root}/outliers", f"{root}/checkpoint")
 
 
 def stream_collision_counts(spark: SparkSession, data_folder: str) -> DataFrame:

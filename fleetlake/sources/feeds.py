@@ -133,6 +133,12 @@ def files_by_schema(spark: SparkSession, files: list[str]) -> list[tuple[T.Struc
     return list(groups.values())
 
 
+def has_mixed_types(spark: SparkSession, *paths: str) -> bool:
+    """Whether any column has different types in different files."""
+    files = sorted(unquote(file) for file in spark.read.parquet(*paths).inputFiles())
+    return len(files) > 1 and len(files_by_schema(spark, files)) > 1
+
+
 def read_feed(spark: SparkSession, spec: FeedSpec, *paths: str) -> DataFrame:
     """Read one raw feed from Parquet files, folders or globs.
 
