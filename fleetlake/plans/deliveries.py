@@ -49,7 +49,8 @@ def read_deliveries(spark: SparkSession, spec: FeedSpec, files: Sequence[str]) -
         raw = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*members)
         parts.append(raw.select(*conformed_columns(raw, spec), F.input_file_name().alias("path")))
     numbers = spark.createDataFrame(places, "path string, delivery int")
-    numbered = reduce(DataFrame.union, parts).join(numbers, "path", "left")
+    # Trips stay where they are read: joined by path in a shuffle, each file would pass through one task.
+    numbered = reduce(DataFrame.union, parts).join(F.broadcast(numbers), "path", "left")
     unknown = F.raise_error(F.concat(F.lit("no delivery has the file "), "path")).cast("int")
     return numbered.withColumn("delivery", F.coalesce("delivery", unknown)).drop("path")
 
@@ -70,6 +71,16 @@ def _in_months_of(layer: DataFrame, months: list[tuple[int | None, int | None]])
     return layer.where(reduce(lambda a, b: a | b, wanted, F.lit(False)))
 
 
+def _first_deliveries(trips: DataFrame) -> DataFrame:
+    """Each different trip once, with the first delivery that has it.
+
+    Nearly all trips differ, so they are dealt out before they are grouped: a
+    task then holds its share of them instead of everything that it reads.
+    """
+    dealt = trips.repartition("pickup_datetime", "dropoff_datetime", "pulocationid")
+    return dealt.groupBy(*TRIP_COLUMN_NAMES).agg(F.min("delivery").alias("delivery"))
+
+
 def load_deliveries(spark: SparkSession, spec: FeedSpec, files: Sequence[str], layer: str) -> DataFrame:
     """Append the new records of ``files`` to the layer and return what became of each file.
 
@@ -82,13 +93,12 @@ def load_deliveries(spark: SparkSession, spec: FeedSpec, files: Sequence[str], l
         return spark.createDataFrame([], LOAD_SCHEMA)
     delivered = read_deliveries(spark, spec, files)
     # Copies inside a file are gathered here, so that the layer is compared with each record once.
-    records = materialize(delivered.groupBy(*TRIP_COLUMN_NAMES).agg(F.min("delivery").alias("delivery")), "delivered-records")
+    records = materialize(_first_deliveries(delivered), "delivered-records")
     new, stored = records, _stored(spark, layer)
     if stored is not None:
         months = [tuple(row) for row in records.select("year", "month").distinct().collect()]  # no more than were delivered
         held = _in_months_of(stored, months).where(F.col("taxi_type") == spec.name).withColumn("delivery", F.lit(-1))
-        first = records.unionByName(held).groupBy(*TRIP_COLUMN_NAMES).agg(F.min("delivery").alias("delivery"))
-        new = materialize(first.where("delivery >= 0"), "new-records")
+        new = materialize(_first_deliveries(records.unionByName(held)).where("delivery >= 0"), "new-records")
     new.select(*TRIP_COLUMN_NAMES).hint("rebalance", *CONFORMED_PARTITIONS).write.mode("append").partitionBy(*CONFORMED_PARTITIONS).parquet(layer)
     numbered = spark.createDataFrame([(spec.name, file, number) for number, file in enumerate(files)], "feed string, file string, delivery int")
     read = delivered.groupBy("delivery").agg(F.count("*").alias("rows_read"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators.conform import conform_yellow
-from fleetlake.plans.deliveries import load_deliveries
+from fleetlake.plans.deliveries import load_deliveries, read_deliveries
 from fleetlake.plans.etl import read_conformed
 from fleetlake.sources.feeds import GREEN, YELLOW, MissingFeedColumns
 from tests.rows import green_df, green_row, yellow_df, yellow_row
@@ -51,3 +51,10 @@ def test_a_file_without_a_required_column_is_refused(spark, scratch):
         load_deliveries(spark, YELLOW, [good, bad], f"{scratch}/layer")
     assert records(load_deliveries(spark, YELLOW, [good], f"{scratch}/layer")) == [(1, 1, 0)]
     assert load_deliveries(spark, YELLOW, [], f"{scratch}/layer").count() == 0
+
+
+def test_a_delivery_is_not_gathered_in_one_task(spark, scratch):
+    files = [write(yellow_df(spark, [yellow_row()]), f"{scratch}/{name}") for name in "ab"]
+    read = read_deliveries(spark, YELLOW, files)
+    assert "Exchange hashpartitioning" not in read._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.delivery for r in read.collect()) == [0, 1]
