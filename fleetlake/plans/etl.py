@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.operators.clean import filter_valid_years, tag_fact_and_outliers
-from fleetlake.operators.conform import conform_trip_feeds
+from fleetlake.operators.conform import conform_trip_feeds, conformed_columns, dedup_trips, union_feeds
 from fleetlake.schemas import CONFORMED_PARTITIONS, TRIP_COLUMN_NAMES, TRIP_SCHEMA
 from fleetlake.sources.catalog import (
     FACT_TABLE,
@@ -41,9 +41,15 @@ from fleetlake.sources.catalog import (
     point_table_at,
 )
 from fleetlake.sources.feeds import GREEN, YELLOW, FeedSpec, assert_feeds_usable, resolve_columns
-from fleetlake.sources.sinks import replace_partitions, write_flat, write_partitioned, write_split
+from fleetlake.sources.sinks import replace_partitions, write_dealt, write_flat, write_split
 from fleetlake.sources.tables import scan_partitioned
 
+# The task that a raw record is dealt to, and the most records that a task should get.
+PLACE = "__place"
+ROWS_PER_TASK = 500_000
+# Parts of a month whose records are counted, to find those repeated very often.
+CELLS = 256
+
 
 @dataclass(frozen=True)
 class TripLayers:
@@ -69,13 +75,59 @@ class TripLayers:
         return f"{self.transformed}/kind=outlier"
 
 
+def deal_by_month(raw: DataFrame, spec: FeedSpec, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``raw`` dealt to tasks by month of pickup, all copies of a record to one task; adds the column ``PLACE``.
+
+    A large month gets several tasks, small months share one. Deduplication
+    needs no shuffle after this, and neither does writing by month. The months
+    are counted first, which runs a job over three columns. Records repeated so
+    often that they would crowd a task lose their repeats before they are dealt.
+    """
+    names = resolve_columns(raw, spec)
+    pickup, dropoff, zone = (F.col(f"`{names[n]}`") for n in (f"{spec.time_prefix}pickup_datetime", f"{spec.time_prefix}dropoff_datetime", "PULocationID"))
+    day = pickup.cast("timestamp_ntz")
+    month = F.coalesce(F.year(day) * 12 + F.month(day), F.lit(0))
+    record = F.xxhash64(pickup, dropoff, zone)
+    cell = F.pmod(record, F.lit(CELLS))
+    cells = raw.groupBy(month.alias("month"), cell.alias("cell")).agg(F.count("*").alias("n"))
+    crowded = F.collect_list(F.when(F.col("n") > rows_per_task, F.col("cell")))
+    months = cells.groupBy("month").agg(F.sum("n").alias("n"), crowded.alias("crowded")).orderBy("month").collect()
+
+    first, tasks, places, room = {}, {}, 0, 0
+    for row in months:
+        if row.n > room:
+            first[row.month], tasks[row.month] = places, -(-row.n // rows_per_task)
+            places += tasks[row.month]
+            room = rows_per_task // 32
+        else:
+            first[row.month], tasks[row.month] = places - 1, 1
+        room = max(0, room - row.n)
+
+    if not months:
+        return raw.withColumn(PLACE, F.lit(0))
+
+    def of_month(numbers: dict[int, int]) -> Column:
+        return F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[month]
+
+    repeated = [row.month * CELLS + part for row in months for part in row.crowded]
+    if repeated:
+        here = (month * CELLS + cell).isin(repeated)
+        raw = raw.where(~here).union(dedup_trips(raw.where(here)))
+    place = of_month(first) + F.pmod(record, of_month(tasks))
+    return raw.withColumn(PLACE, place.cast("int")).repartitionById(places, F.col(PLACE))
+
+
 def build_conformed_layer(yellow_raw: DataFrame, green_raw: DataFrame, path: str) -> None:
     """Conform both feeds and replace the conformed layer at ``path`` whole.
 
     Stops before writing anything if a feed lacks a required column.
     """
     assert_feeds_usable({"yellow": yellow_raw, "green": green_raw})
-    write_partitioned(conform_trip_feeds(yellow_raw, green_raw), path, CONFORMED_PARTITIONS)
+    feeds = [
+        dedup_trips(deal_by_month(raw, spec)).select(*conformed_columns(raw, spec))
+        for raw, spec in ((yellow_raw, YELLOW), (green_raw, GREEN))
+    ]
+    write_dealt(union_feeds(*feeds), path, CONFORMED_PARTITIONS, "pickup_datetime")
 
 
 def read_conformed(
