@@ -61,5 +61,8 @@ def test_rejected_rows_are_as_delivered(spark):
 
 
 def test_a_development_run_creates_development_tables_only(spark, scratch):
+    # Spark lists the session's temporary views under every database; those of other tests don't count.
+    earlier = {row.viewName for row in spark.sql("SHOW VIEWS").collect() if row.isTemporary}
     etl.run_trip_etl(spark, yellow_df(spark, [yellow_row()]), green_df(spark, [green_row()]), scratch, "only_dev", "dev")
-    assert {row.tableName for row in spark.sql("SHOW TABLES IN only_dev").collect()} == {"dev_fact_green_yellow", "dev_outliers_report"}
+    created = {row.tableName for row in spark.sql("SHOW TABLES IN only_dev").collect()} - earlier
+    assert created == {"dev_fact_green_yellow", "dev_outliers_report"}
