@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from fleetlake.llm.components import connected_components
-from fleetlake.llm.similar import bit_sketch, hamming, near_duplicate_groups, sketch_slices
+from fleetlake.llm.rows import keyed_texts
+from fleetlake.llm.similar import bit_sketch, hamming, marked_texts, near_duplicate_groups, sketch_slices
 from tests.llm.samples import documents, odd_texts, regular_words, same_rows, stored_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -87,6 +88,16 @@ def test_similar_sets_always_share_a_slice():
         assert hamming(bit_sketch(a), bit_sketch(b)) <= len(a) + len(b) - 2 * shared
 
 
+def test_wanted_texts_are_picked_without_a_shuffle_of_texts(spark):
+    texts = keyed_texts(documents(spark, [(i, f"text {i}") for i in range(3000)]), "doc_id", "text")
+    found = marked_texts(texts, texts.where("doc_id % 10 = 0").select("row_key"))
+    rows = [r.text for r in found.collect()]
+    assert {f"text {i}" for i in range(0, 3000, 10)} <= set(rows) and len(rows) < 310
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "text" in line]
+    assert "SortMergeJoin" not in plan
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i + 1, i) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(7, 7), (1, 2), (2, 3), (3, 1), (1, 2)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "node long, other long")).collect()}
