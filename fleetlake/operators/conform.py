trip_etl_full_refresh: hold each trip once while the conformed layer is built

Symptom: With little memory, tasks that build the conformed layer spill to disk.
Evidence: Each task held its trips in two hash tables, one for each step of the deduplication, and then in a sort. On 16.1 million trips with a heap of 1,500 MB for six cores, the build spilled 3,926 MB from memory, 865 MB of it written to disk.
Fix: Trips are sorted once by pickup time, equal ones then follow each other and the first is kept; they are written in that order without another sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1566 -> 1394 s, shuffle 2.47 -> 2.47 GB, spill 2.61 -> 0.00 GB, read 4.36 -> 4.38 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 419 -> 117 MB; at 6 GB of input CPU 7708 -> 6960 s, shuffle 15.08 -> 15.08 GB, spill 17.13 -> 0.00 GB, read 26.07 -> 26.25 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1452 -> 1433 s, shuffle 2.46 -> 2.46 GB, spill 2.58 -> 0.00 GB, read 4.39 -> 4.39 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 419 -> 117 MB.

@@ -8,21 +8,34 @@ their repeats kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from fleetlake import functions as tf
 from fleetlake.schemas import TRIP_COLUMN_NAMES, TRIP_SCHEMA
 from fleetlake.sources.feeds import GREEN, YELLOW, FeedSpec, resolve_columns
 
 
-def dedup_trips(raw: DataFrame) -> DataFrame:
+def dedup_trips(raw: DataFrame, order: str | None = None) -> DataFrame:
     """Drop rows equal in every raw column (NULLs equal), keeping one.
 
     Spark plans this as a hash aggregate with a map-side partial step, so a
     row repeated many times is collapsed before the shuffle.
+
+    Where each task has all copies of its rows already, both steps would run in
+    that task, each with a table of all its rows. Give the column ``order``
+    there: rows are then sorted by it and by the others, and of equal rows,
+    which follow each other, the first is kept. A task holds its rows once and
+    passes them on in that order.
     """
-    return raw.dropDuplicates()
+    if order is None:
+        return raw.dropDuplicates()
+    # Like grouping, this makes -0.0 and 0.0 one value, written 0.0.
+    fractions = {f.name: F.col(f"`{f.name}`") + F.lit(0).cast(f.dataType) for f in raw.schema.fields if isinstance(f.dataType, DoubleType | FloatType)}
+    first, *others = [F.col(f"`{name}`") for name in sorted(raw.columns, key=lambda name: name != order)]
+    copy = F.row_number().over(Window.partitionBy(first, *others).orderBy(first))
+    return raw.withColumns(fractions).withColumn("__copy", copy).where("__copy = 1").drop("__copy")
 
 
 def rename_timestamps(raw: DataFrame, spec: FeedSpec) -> DataFrame:

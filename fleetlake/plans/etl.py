@@ -123,11 +123,11 @@ def build_conformed_layer(yellow_raw: DataFrame, green_raw: DataFrame, path: str
     Stops before writing anything if a feed lacks a required column.
     """
     assert_feeds_usable({"yellow": yellow_raw, "green": green_raw})
-    feeds = [
-        dedup_trips(deal_by_month(raw, spec)).select(*conformed_columns(raw, spec))
-        for raw, spec in ((yellow_raw, YELLOW), (green_raw, GREEN))
-    ]
-    write_dealt(union_feeds(*feeds), path, CONFORMED_PARTITIONS, "pickup_datetime")
+    feeds = []
+    for raw, spec in ((yellow_raw, YELLOW), (green_raw, GREEN)):
+        pickup = resolve_columns(raw, spec)[f"{spec.time_prefix}pickup_datetime"]
+        feeds.append(dedup_trips(deal_by_month(raw, spec), order=pickup).select(*conformed_columns(raw, spec)))
+    write_dealt(union_feeds(*feeds), path, CONFORMED_PARTITIONS)
 
 
 def read_conformed(

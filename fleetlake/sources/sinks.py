@@ -31,19 +31,19 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     )
 
 
-def write_dealt(df: DataFrame, path: str, by: Sequence[str], order: str) -> None:
+#: Partitions that a task of ``write_dealt`` writes side by side; it sorts its rows by partition from the next one on.
+OPEN_PARTITIONS = 16
+
+
+def write_dealt(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace the dataset at ``path``, partitioned by ``by``, whose rows the tasks already hold by partition.
 
-    No row changes its task. Files are sorted by ``order``, which makes them
-    smaller and lets readers skip parts of them.
+    No row changes its task, and rows are written as they come instead of
+    being gathered and sorted once more. Give them in order of time: files are
+    smaller then, and readers can skip parts of them.
     """
-    (
-        df.sortWithinPartitions(*by, order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*by)
-        .parquet(path)
-    )
+    with session_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_PARTITIONS)}):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:

@@ -37,3 +37,29 @@ def test_layer_holds_each_record_once_in_order_of_pickup(spark, scratch, yellow)
     month = [r[0] for r in spark.read.parquet(f"{scratch}/year=2024/month=2/taxi_type=yellow").select("pickup_datetime").collect()]
     assert month == sorted(month) and len(month) == 19
     etl.build_conformed_layer(yellow.limit(0), green.limit(0), scratch + "/none")
+
+
+def test_layer_build_sorts_once_and_groups_nothing(yellow):
+    kept = dedup_trips(etl.deal_by_month(yellow, YELLOW), order="tpep_pickup_datetime")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Sort [") == 1 and "HashAggregate" not in plan
+    assert rows_of(kept.drop(etl.PLACE)) == rows_of(yellow.dropDuplicates())
+
+
+def test_sorted_deduplication_treats_odd_values_as_grouping_does(spark):
+    schema = "day timestamp_ntz, `a.b` double, small float, price decimal(5,2), text string"
+    rows = [(None, x, y, None, text) for x in (0.0, -0.0, float("nan"), None, 1.5) for y in (-0.0, 0.0, None) for text in (None, "", "a")]
+    odd = spark.createDataFrame(rows * 2, schema)
+    kept = dedup_trips(odd, order="day")
+    assert kept.schema.simpleString() == odd.schema.simpleString()
+    assert rows_of(kept) == rows_of(odd.dropDuplicates()) and kept.count() == 24
+
+
+def test_layer_of_more_months_than_a_task_keeps_open(spark, scratch):
+    rows = [yellow_row(f"{year}-{month:02}-{day} 08:00:00") for day in (20, 11, 15) for year in (2021, 2022, 2023) for month in range(1, 13)]
+    yellow, green = yellow_df(spark, rows * 2), green_df(spark, [green_row()])
+    etl.build_conformed_layer(yellow, green, scratch)
+    assert rows_of(etl.read_conformed(spark, scratch)) == rows_of(conform_trip_feeds(yellow, green))
+    for month in (1, 12):
+        days = [r[0].day for r in spark.read.parquet(f"{scratch}/year=2023/month={month}/taxi_type=yellow").select("pickup_datetime").collect()]
+        assert days == [11, 15, 20]
