build_warehouse: write facts and outliers without sorting them

Symptom: With little memory, writing the fact and outlier tables spills to disk.
Evidence: Two files may be open in each task, one for facts and one for outliers, but Spark begins to sort the rest of a task's rows as soon as the allowed number is reached. On 16.1 million trips with a heap of 1,500 MB for six cores, that stage spilled 4,077 MB from memory, 824 MB of it written to disk.
Fix: One more open file is allowed than there are kinds of rows, so rows are written as they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1627 -> 1616 s, shuffle 2.47 -> 2.47 GB, spill 2.61 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 419 -> 117 MB; at 6 GB of input CPU 7753 -> 6047 s, shuffle 15.09 -> 15.09 GB, spill 17.34 -> 0.00 GB, read 19.57 -> 19.56 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1980 -> 1381 s, shuffle 2.46 -> 2.46 GB, spill 2.58 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 49 -> 29 s, peak JVM execution memory of a task 419 -> 117 MB.

@@ -31,7 +31,7 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     )
 
 
-#: Partitions that a task of ``write_dealt`` writes side by side; it sorts its rows by partition from the next one on.
+#: Once a task of ``write_dealt`` has files of so many partitions open, it sorts the rest of its rows by partition.
 OPEN_PARTITIONS = 16
 
 
@@ -80,9 +80,11 @@ def write_split(df: DataFrame, path: str, by: str, values: int) -> None:
     """Replace the dataset at ``path``, partitioned by ``by`` with at most ``values`` values.
 
     Each task keeps one open file per value instead of sorting its rows by
-    ``by`` first, which is the right trade for a handful of values.
+    ``by`` first, which is the right trade for a handful of values. Spark goes
+    over to sorting once as many files are open as it is allowed, so it is
+    allowed one more.
     """
-    with session_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(values)}):
+    with session_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(values + 1)}):
         df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(path)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.conform import conform_trip_feeds, dedup_trips
 from fleetlake.plans import etl
+from fleetlake.sources import sinks
 from fleetlake.sources.feeds import YELLOW
 from tests.rows import green_df, green_row, yellow_df, yellow_row
 
@@ -63,3 +64,12 @@ def test_layer_of_more_months_than_a_task_keeps_open(spark, scratch):
     for month in (1, 12):
         days = [r[0].day for r in spark.read.parquet(f"{scratch}/year=2023/month={month}/taxi_type=yellow").select("pickup_datetime").collect()]
         assert days == [11, 15, 20]
+
+
+def test_split_write_may_open_a_file_for_each_value_without_sorting(spark, scratch, monkeypatch):
+    allowed, settings = [], sinks.session_settings
+    monkeypatch.setattr(sinks, "session_settings", lambda session, wanted: allowed.extend(wanted.values()) or settings(session, wanted))
+    rows = spark.range(90).select("id", F.when(F.col("id") % 3 == 0, "outlier").otherwise("fact").alias("kind"))
+    sinks.write_split(rows.coalesce(1), scratch, "kind", 2)
+    assert int(allowed[0]) > 2  # Spark sorts the rest as soon as so many files are open
+    assert rows_of(spark.read.parquet(scratch).select("id", "kind")) == rows_of(rows)
