@@ -55,14 +55,15 @@ def read_deliveries(spark: SparkSession, spec: FeedSpec, files: Sequence[str]) -
     return numbered.withColumn("delivery", F.coalesce("delivery", unknown)).drop("path")
 
 
-def _stored(spark: SparkSession, layer: str) -> DataFrame | None:
-    """The layer, or nothing before the first load."""
+def _stored(spark: SparkSession, spec: FeedSpec, layer: str) -> DataFrame | None:
+    """The feed's trips in the layer, or nothing before its first load."""
     try:
-        return read_conformed(spark, layer)
+        trips = read_conformed(spark, layer).where(F.col("taxi_type") == spec.name)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+    return None if trips.isEmpty() else trips
 
 
 def _in_months_of(layer: DataFrame, months: list[tuple[int | None, int | None]]) -> DataFrame:
@@ -94,11 +95,12 @@ def load_deliveries(spark: SparkSession, spec: FeedSpec, files: Sequence[str], l
     delivered = read_deliveries(spark, spec, files)
     # Copies inside a file are gathered here, so that the layer is compared with each record once.
     records = materialize(_first_deliveries(delivered), "delivered-records")
-    new, stored = records, _stored(spark, layer)
+    new, stored = records, _stored(spark, spec, layer)
     if stored is not None:
         months = [tuple(row) for row in records.select("year", "month").distinct().collect()]  # no more than were delivered
-        held = _in_months_of(stored, months).where(F.col("taxi_type") == spec.name).withColumn("delivery", F.lit(-1))
-        new = materialize(_first_deliveries(records.unionByName(held)).where("delivery >= 0"), "new-records")
+        held = _in_months_of(stored, months).withColumn("delivery", F.lit(-1))
+        if not held.isEmpty():  # else all records are new, and need not be dealt out and written once more
+            new = materialize(_first_deliveries(records.unionByName(held)).where("delivery >= 0"), "new-records")
     new.select(*TRIP_COLUMN_NAMES).hint("rebalance", *CONFORMED_PARTITIONS).write.mode("append").partitionBy(*CONFORMED_PARTITIONS).parquet(layer)
     numbered = spark.createDataFrame([(spec.name, file, number) for number, file in enumerate(files)], "feed string, file string, delivery int")
     read = delivered.groupBy("delivery").agg(F.count("*").alias("rows_read"))

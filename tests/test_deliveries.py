@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators.conform import conform_yellow
+from fleetlake.plans import deliveries
 from fleetlake.plans.deliveries import load_deliveries, read_deliveries
 from fleetlake.plans.etl import read_conformed
 from fleetlake.sources.feeds import GREEN, YELLOW, MissingFeedColumns
@@ -58,3 +59,21 @@ def test_a_delivery_is_not_gathered_in_one_task(spark, scratch):
     read = read_deliveries(spark, YELLOW, files)
     assert "Exchange hashpartitioning" not in read._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.delivery for r in read.collect()) == [0, 1]
+
+
+def test_records_are_compared_only_with_months_that_the_layer_has_of_the_feed(spark, scratch, monkeypatch):
+    steps, materialize = [], deliveries.materialize
+    monkeypatch.setattr(deliveries, "materialize", lambda rows, label: steps.append(label) or materialize(rows, label))
+    layer, odd = f"{scratch}/layer", green_row("2024-01-10 08:00:00", passengers=None)
+    loads = [
+        (YELLOW, yellow_df(spark, [yellow_row("2024-01-10 08:00:00")]), (1, 1, 0), 1),
+        (GREEN, green_df(spark, [odd, odd]), (2, 1, 1), 1),  # the layer has January, but not of this feed
+        (GREEN, green_df(spark, [green_row("2024-02-10 08:00:00")] * 2), (2, 1, 1), 1),
+        (GREEN, green_df(spark, [odd, green_row("2024-02-11 08:00:00")]), (2, 1, 1), 2),
+        (GREEN, green_df(spark, []), (0, 0, 0), 1),
+    ]
+    for number, (spec, rows, expected, written) in enumerate(loads):
+        steps.clear()
+        assert records(load_deliveries(spark, spec, [write(rows, f"{scratch}/{number}")], layer)) == [expected]
+        assert len(steps) == written
+    assert read_conformed(spark, layer).count() == 4
